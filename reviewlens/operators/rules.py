@@ -88,11 +88,6 @@ def _coerce_sql(c: str, default: float) -> str:
             f"TRY_CAST(regexp_extract({c}, '{_NUMBER}', 1) AS DOUBLE) END, {default})")
 
 
-def _match_sql(text: str, term: str) -> str:
-    return (f"regexp_matches(lower({text}), '(^|[^\\p{{L}}])' || regexp_escape({term}) "
-            f"|| '([^\\p{{L}}]|$)')")
-
-
 
 COERCE_SIGNALS_SQL = f"""
 SELECT ingest_seq, review_id, {_coerce_sql('rating', 3.0)} AS rating,
@@ -100,12 +95,18 @@ SELECT ingest_seq, review_id, {_coerce_sql('rating', 3.0)} AS rating,
 FROM ({_CLEAN})
 """
 
+_PATTERNS = """
+SELECT signal, category, min(precedence) AS precedence,
+       '(^|[^\\p{L}])(' || string_agg(regexp_escape(term), '|') || ')([^\\p{L}]|$)' AS pat
+FROM lexicon_terms GROUP BY signal, category
+"""
+
 CLASSIFY_CATEGORY_SQL = f"""
-WITH clean AS ({_CLEAN}),
+WITH clean AS ({_CLEAN}), pats AS ({_PATTERNS}),
 hits AS (
-  SELECT c.ingest_seq, min(l.precedence) AS p
-  FROM clean c JOIN lexicon_terms l
-    ON l.signal = 'category' AND {_match_sql('c.review_text', 'l.term')}
+  SELECT c.ingest_seq, min(p.precedence) AS p
+  FROM clean c JOIN pats p
+    ON p.signal = 'category' AND regexp_matches(lower(c.review_text), p.pat)
   GROUP BY c.ingest_seq),
 cats AS (SELECT DISTINCT precedence, category FROM lexicon_terms WHERE signal = 'category')
 SELECT c.ingest_seq, c.review_id, coalesce(cats.category, 'other') AS category
@@ -115,10 +116,10 @@ LEFT JOIN cats ON cats.precedence = h.p
 
 CLASSIFY_URGENCY_SQL = f"""
 WITH cat AS ({CLASSIFY_CATEGORY_SQL}),
-clean AS ({_CLEAN}),
+clean AS ({_CLEAN}), pats AS ({_PATTERNS}),
 high AS (
-  SELECT DISTINCT c.ingest_seq FROM clean c JOIN lexicon_terms l
-    ON l.signal = 'high_urgency' AND {_match_sql('c.review_text', 'l.term')})
+  SELECT DISTINCT c.ingest_seq FROM clean c JOIN pats p
+    ON p.signal = 'high_urgency' AND regexp_matches(lower(c.review_text), p.pat))
 SELECT cat.ingest_seq, cat.review_id, cat.category,
   CASE WHEN high.ingest_seq IS NOT NULL THEN 'high'
        WHEN cat.category IN ('bug', 'payment', 'ads', 'performance', 'complaint') THEN 'medium'
