@@ -136,15 +136,11 @@ def top_tags_per_category(scored: DataFrame, k: int = 5) -> DataFrame:
 def tag_cooccurrence(scored: DataFrame) -> DataFrame:
     """Rows per unordered pair of distinct tags on the same review.
 
-    Pairs are formed inside each row's own (small) tag array with higher-order
-    functions; rows are never paired with each other."""
-    t = F.array_sort(F.array_distinct(F.filter("tags", lambda x: x.isNotNull())))
-    n = F.size(t)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(
-            F.filter(F.sequence(F.lit(1), n), lambda j: j > i),
-            lambda j: F.struct(F.element_at(t, i).alias("tag_a"), F.element_at(t, j).alias("tag_b")))))
-    return (scored.where(F.size("tags") >= 2)
-            .select(F.explode(F.when(n >= 2, pairs)).alias("p"))
-            .groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("reviews")))
+    Pairs are formed inside each row's own (small) tag set by exploding it
+    twice; rows are never paired with each other."""
+    tags = scored.where(F.size("tags") >= 2).select(
+        F.array_sort(F.array_distinct(F.filter("tags", lambda x: x.isNotNull()))).alias("t"))
+    firsts = tags.select("t", F.explode("t").alias("tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.filter("t", lambda x: x > F.col("tag_a")))
+                          .alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("reviews"))
