@@ -48,6 +48,16 @@ def bounded(alternatives: list[str]) -> str:
     return r"(?<!\p{L})(?:" + body + r")(?!\p{L})"
 
 
+def contains_any(low: Column, terms: list[str]) -> Column:
+    """Cheap substring pre-check: the bounded regular expression only runs
+    on texts that contain one of the terms at all."""
+    cond = None
+    for t in terms:
+        c = F.instr(low, t) > 0
+        cond = c if cond is None else cond | c
+    return cond if cond is not None else F.lit(False)
+
+
 @dataclass(frozen=True)
 class Term:
     term: str
@@ -85,36 +95,48 @@ class Lexicon:
 
     # -- expressions -------------------------------------------------------
 
-    def category(self, text: str | Column) -> Column:
-        """Category of the highest-priority matching term, else 'other'."""
-        low = F.lower(col_(text))
+    @staticmethod
+    def _low(text: str | Column, lowered: bool) -> Column:
+        return col_(text) if lowered else F.lower(col_(text))
+
+    def category(self, text: str | Column, lowered: bool = False) -> Column:
+        """Category of the highest-priority matching term, else 'other'.
+
+        Pass ``lowered=True`` with an already lower-cased column (computed
+        once in its own projection) to avoid lowering the text in every
+        branch."""
+        low = self._low(text, lowered)
         expr = None
         for cat in self.category_order:
-            cond = low.rlike(bounded(self.category_terms[cat]))
+            cond = contains_any(low, self.category_terms[cat]) & low.rlike(
+                bounded(self.category_terms[cat]))
             expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
         if expr is None:
             return F.lit(DEFAULT_CATEGORY)
         return expr.otherwise(F.lit(DEFAULT_CATEGORY))
 
-    def has_high_urgency_term(self, text: str | Column) -> Column:
+    def has_high_urgency_term(self, text: str | Column, lowered: bool = False) -> Column:
         if not self.high_terms:
             return F.lit(False)
-        return F.coalesce(F.lower(col_(text)).rlike(bounded(self.high_terms)), F.lit(False))
+        low = self._low(text, lowered)
+        return F.coalesce(contains_any(low, self.high_terms)
+                          & low.rlike(bounded(self.high_terms)), F.lit(False))
 
-    def urgency(self, text: str | Column, category: Column) -> Column:
+    def urgency(self, text: str | Column, category: Column, lowered: bool = False) -> Column:
         """'high' on an urgent term, 'medium' for problem categories, else 'low'."""
-        return (F.when(self.has_high_urgency_term(text), F.lit("high"))
+        return (F.when(self.has_high_urgency_term(text, lowered), F.lit("high"))
                 .when(category.isin(MEDIUM_CATEGORIES), F.lit("medium"))
                 .otherwise(F.lit("low")))
 
-    def tags(self, text: str | Column) -> Column:
+    def tags(self, text: str | Column, lowered: bool = False) -> Column:
         """Matching category terms as tags, in order of first occurrence
         (longer term first on a tie), without repeats or generic tags, at
         most five; an empty array when nothing matches."""
-        low = F.coalesce(F.lower(col_(text)), F.lit(""))
+        low = F.coalesce(self._low(text, lowered), F.lit(""))
         hits = [
             F.struct(
-                F.regexp_instr(low, F.lit(bounded([t]))).alias("pos"),
+                F.when(F.instr(low, t) > 0, F.regexp_instr(low, F.lit(bounded([t])))
+                       ).otherwise(F.lit(0)).alias("pos"),
                 F.lit(-len(t)).alias("neg_len"),
                 F.lit(t.replace(" ", "_")).alias("tag"),
             )

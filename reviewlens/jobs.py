@@ -283,7 +283,8 @@ def rule_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of keyword-rule against model categories."""
     t = _t(spark, tables_dir)
     lex = _lexicon(t)
-    clean = _clean(t).withColumn("rule_category", lex.category("review_text"))
+    clean = rules.with_lowered(_clean(t)).withColumn(
+        "rule_category", lex.category(rules.LOW, True)).drop(rules.LOW)
     both = plan.attach_analyses(clean, t.model_replies, keep=["rule_category"])
     return (both.groupBy("rule_category", F.col("category").alias("model_category"))
             .agg(F.count(F.lit(1)).alias("reviews")))
@@ -308,7 +309,8 @@ def language_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .operators.feed import language_coverage as coverage
     t = _t(spark, tables_dir)
     clean = _clean(t)
-    return coverage(clean.withColumn("category", _lexicon(t).category("review_text")))
+    lowered = rules.with_lowered(clean)
+    return coverage(lowered.withColumn("category", _lexicon(t).category(rules.LOW, True)))
 
 
 def duplicate_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,10 +61,11 @@ def examples(clean: DataFrame, labels: DataFrame, target: str, allowed: list[str
 
 
 def _with_features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return df.withColumn("rule_category", lexicon.category("review_text")).withColumn(
+    df = df.withColumn("_low", F.lower("review_text"))
+    return df.withColumn("rule_category", lexicon.category("_low", True)).withColumn(
         "c_rating", coerce_rating("rating")).withColumn(
         "c_votes_log", F.log1p(F.greatest(coerce_votes("thumbs_up"), F.lit(0.0)))).withColumn(
-        "high_term", lexicon.has_high_urgency_term("review_text").cast("double")).withColumn(
+        "high_term", lexicon.has_high_urgency_term("_low", True).cast("double")).withColumn(
         "low_rated_votes", ((F.col("c_rating") <= 2).cast("double")
                             * F.col("c_votes_log")))
 

@@ -15,16 +15,25 @@ SCORED_COLUMNS = ["ingest_seq", "review_id", "category", "urgency", "summary", "
                   "rating", "thumbs_up", "priority_score"]
 
 
+LOW = "_low"
+
+
+def with_lowered(df: DataFrame, text: str = "review_text") -> DataFrame:
+    """Adds the lower-cased text once, in its own projection, for the
+    keyword rules to share."""
+    return df.withColumn(LOW, F.lower(F.col(text)))
+
+
 def classify_category(clean: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return clean.select("ingest_seq", "review_id",
-                        lexicon.category("review_text").alias("category"))
+    return with_lowered(clean).select("ingest_seq", "review_id",
+                                      lexicon.category(LOW, True).alias("category"))
 
 
 def classify_urgency(clean: DataFrame, lexicon: Lexicon) -> DataFrame:
-    cat = lexicon.category("review_text")
-    return (clean.select("ingest_seq", "review_id", "review_text", cat.alias("category"))
+    cat = lexicon.category(LOW, True)
+    return (with_lowered(clean).select("ingest_seq", "review_id", LOW, cat.alias("category"))
             .select("ingest_seq", "review_id", "category",
-                    lexicon.urgency("review_text", F.col("category")).alias("urgency")))
+                    lexicon.urgency(LOW, F.col("category"), True).alias("urgency")))
 
 
 def coerce_signals(payload: DataFrame) -> DataFrame:
@@ -35,18 +44,18 @@ def coerce_signals(payload: DataFrame) -> DataFrame:
 
 
 def apply_urgency_floor(clean: DataFrame, lexicon: Lexicon) -> DataFrame:
-    cat = lexicon.category("review_text")
-    base = clean.select(
-        "ingest_seq", "review_text", cat.alias("category"),
+    base = with_lowered(clean).select(
+        "ingest_seq", LOW, lexicon.category(LOW, True).alias("category"),
         coerce_rating("rating").alias("rating"), coerce_votes("thumbs_up").alias("thumbs_up"))
     return (base.select(
-        "ingest_seq", lexicon.urgency("review_text", F.col("category")).alias("urgency_before"),
+        "ingest_seq", lexicon.urgency(LOW, F.col("category"), True).alias("urgency_before"),
         "rating", "thumbs_up")
         .withColumn("urgency", urgency_floor("urgency_before", "rating", "thumbs_up")))
 
 
 def extract_tags(clean: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return clean.select("ingest_seq", "review_id", lexicon.tags("review_text").alias("tags"))
+    return with_lowered(clean).select("ingest_seq", "review_id",
+                                      lexicon.tags(LOW, True).alias("tags"))
 
 
 def summarize_reviews(clean: DataFrame) -> DataFrame:
@@ -61,17 +70,17 @@ def rule_label(clean: DataFrame, lexicon: Lexicon, keep: list[str] | None = None
     ``clean``.  ``keep`` names extra input columns to carry along."""
     keep = keep or []
     extra = [k for k in keep if k not in ("ingest_seq", "review_id", "review_text")]
-    stage1 = clean.select(
-        "ingest_seq", "review_id", "review_text", *extra,
-        lexicon.category("review_text").alias("category"),
+    stage1 = with_lowered(clean).select(
+        "ingest_seq", "review_id", "review_text", LOW, *extra,
+        lexicon.category(LOW, True).alias("category"),
         coerce_rating("rating").alias("rating"),
         coerce_votes("thumbs_up").alias("thumbs_up"))
     stage2 = stage1.select(
         "ingest_seq", "review_id", *keep, "category",
-        urgency_floor(lexicon.urgency("review_text", F.col("category")),
+        urgency_floor(lexicon.urgency(LOW, F.col("category"), True),
                       "rating", "thumbs_up").alias("urgency"),
         first_sentence("review_text").alias("summary"),
-        lexicon.tags("review_text").alias("tags"),
+        lexicon.tags(LOW, True).alias("tags"),
         "rating", "thumbs_up")
     return stage2.select(
         *SCORED_COLUMNS[:-1],
