@@ -33,6 +33,7 @@ MEDIUM_CATEGORIES = ["bug", "payment", "ads", "performance", "complaint"]
 # Tags too generic to describe a concrete topic.
 GENERIC_TAGS = ["app", "issue", "problem"]
 MAX_TAGS = 5
+CATEGORY_PRECEDENCE = {c: i + 1 for i, c in enumerate(CATEGORIES[:-1])}
 
 _REGEX_META = set("\\.[]{}()*+?^$|-&~#<>=!:,/\"'")
 
@@ -74,15 +75,27 @@ class Lexicon:
             raise ValueError(f"lexicon has {len(terms)} terms; at most "
                              f"{MAX_LEXICON_TERMS} are supported")
         self.terms = terms
-        cat_terms = [t for t in terms if t.signal == "category" and t.category]
-        prec: dict[str, int] = {}
-        for t in cat_terms:
-            p = t.precedence if t.precedence is not None else 10_000
-            prec[t.category] = min(prec.get(t.category, p), p)
-        self.category_order = sorted(prec, key=lambda c: (prec[c], c))
-        self.category_terms = {c: sorted({t.term for t in cat_terms if t.category == c})
-                               for c in self.category_order}
-        self.tag_terms = sorted({t.term for t in cat_terms})
+        # A category term is matched by its precedence; a term missing its
+        # category or precedence takes it from the fixed priority order.
+        cat_terms = []
+        for t in terms:
+            if t.signal != "category":
+                continue
+            prec = t.precedence if t.precedence is not None else CATEGORY_PRECEDENCE.get(t.category)
+            if prec is None:
+                continue
+            cat_terms.append((prec, t.category, t.term))
+        names: dict[int, str] = {}
+        for prec, cat, _ in sorted(cat_terms, key=lambda x: (x[0], x[1] is None, x[1] or "")):
+            if prec not in names and cat is not None:
+                names[prec] = cat
+        for prec, _, _ in cat_terms:
+            if prec not in names and 1 <= prec <= len(CATEGORIES) - 1:
+                names[prec] = CATEGORIES[prec - 1]
+        self.category_order = [(p, names[p]) for p in sorted(names)]
+        self.category_terms = {p: sorted({term for q, _, term in cat_terms if q == p})
+                               for p, _ in self.category_order}
+        self.tag_terms = sorted({term for _, _, term in cat_terms})
         self.high_terms = sorted({t.term for t in terms if t.signal == "high_urgency"})
 
     @classmethod
@@ -107,9 +120,9 @@ class Lexicon:
         branch."""
         low = self._low(text, lowered)
         expr = None
-        for cat in self.category_order:
-            cond = contains_any(low, self.category_terms[cat]) & low.rlike(
-                bounded(self.category_terms[cat]))
+        for prec, cat in self.category_order:
+            cond = contains_any(low, self.category_terms[prec]) & low.rlike(
+                bounded(self.category_terms[prec]))
             expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
         if expr is None:
             return F.lit(DEFAULT_CATEGORY)

@@ -104,10 +104,26 @@ SELECT ingest_seq, review_id, {_coerce_sql('rating', 3.0)} AS rating,
 FROM ({_CLEAN})
 """
 
-_PATTERNS = """
-SELECT signal, category, min(precedence) AS precedence,
-       '(^|[^\\p{L}])(' || string_agg(regexp_escape(term), '|') || ')([^\\p{L}]|$)' AS pat
-FROM lexicon_terms GROUP BY signal, category
+_TERMS = """
+SELECT signal, term,
+  coalesce(precedence, CASE category WHEN 'bug' THEN 1 WHEN 'payment' THEN 2 WHEN 'ads' THEN 3
+    WHEN 'performance' THEN 4 WHEN 'feature_request' THEN 5 WHEN 'praise' THEN 6
+    WHEN 'complaint' THEN 7 END) AS precedence, category
+FROM lexicon_terms WHERE term IS NOT NULL AND term <> ''
+"""
+
+_PATTERNS = f"""
+SELECT signal, precedence,
+       '(^|[^\\p{{L}}])(' || string_agg(regexp_escape(lower(term)), '|') || ')([^\\p{{L}}]|$)' AS pat
+FROM ({_TERMS}) WHERE signal <> 'category' OR precedence IS NOT NULL
+GROUP BY signal, precedence
+"""
+
+_CATEGORY_NAMES = f"""
+SELECT precedence, coalesce(min(category), CASE precedence WHEN 1 THEN 'bug' WHEN 2 THEN 'payment'
+  WHEN 3 THEN 'ads' WHEN 4 THEN 'performance' WHEN 5 THEN 'feature_request' WHEN 6 THEN 'praise'
+  WHEN 7 THEN 'complaint' END) AS category
+FROM ({_TERMS}) WHERE signal = 'category' AND precedence IS NOT NULL GROUP BY precedence
 """
 
 CLASSIFY_CATEGORY_SQL = f"""
@@ -117,7 +133,7 @@ hits AS (
   FROM clean c JOIN pats p
     ON p.signal = 'category' AND regexp_matches(lower(c.review_text), p.pat)
   GROUP BY c.ingest_seq),
-cats AS (SELECT DISTINCT precedence, category FROM lexicon_terms WHERE signal = 'category')
+cats AS ({_CATEGORY_NAMES})
 SELECT c.ingest_seq, c.review_id, coalesce(cats.category, 'other') AS category
 FROM clean c LEFT JOIN hits h ON h.ingest_seq = c.ingest_seq
 LEFT JOIN cats ON cats.precedence = h.p
