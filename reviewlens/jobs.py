@@ -25,8 +25,11 @@ def _lexicon(t: Tables) -> Lexicon:
     return Lexicon.from_table(t.lexicon_terms)
 
 
-def _clean(t: Tables) -> DataFrame:
-    return cleaning.load_clean_reviews(t.raw_reviews)
+PAYLOAD = cleaning.PAYLOAD_COLUMNS
+
+
+def _clean(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return cleaning.load_clean_reviews(t.raw_reviews, columns)
 
 
 def _triage(t: Tables, keep: list[str] | None = None) -> DataFrame:
@@ -66,48 +69,48 @@ def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelling payload of every cleaned review."""
-    return cleaning.project_payload(_clean(_t(spark, tables_dir)))
+    return cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD))
 
 
 def head_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five payload rows in feed order."""
-    return reports.head_preview(cleaning.project_payload(_clean(_t(spark, tables_dir))))
+    return reports.head_preview(cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD)))
 
 
 # -- keyword rules ----------------------------------------------------------
 
 def coerce_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric rating and votes of every payload (defaults 3 and 0)."""
-    return rules.coerce_signals(cleaning.project_payload(_clean(_t(spark, tables_dir))))
+    return rules.coerce_signals(cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD)))
 
 
 def classify_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword-rule category of every cleaned review."""
     t = _t(spark, tables_dir)
-    return rules.classify_category(_clean(t), _lexicon(t))
+    return rules.classify_category(_clean(t, PAYLOAD), _lexicon(t))
 
 
 def classify_urgency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword-rule urgency of every cleaned review."""
     t = _t(spark, tables_dir)
-    return rules.classify_urgency(_clean(t), _lexicon(t))
+    return rules.classify_urgency(_clean(t, PAYLOAD), _lexicon(t))
 
 
 def apply_urgency_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule urgency before and after the low-rating vote floors."""
     t = _t(spark, tables_dir)
-    return rules.apply_urgency_floor(_clean(t), _lexicon(t))
+    return rules.apply_urgency_floor(_clean(t, PAYLOAD), _lexicon(t))
 
 
 def extract_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword topic tags of every cleaned review."""
     t = _t(spark, tables_dir)
-    return rules.extract_tags(_clean(t), _lexicon(t))
+    return rules.extract_tags(_clean(t, PAYLOAD), _lexicon(t))
 
 
 def summarize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-sentence summary of every cleaned review."""
-    return rules.summarize_reviews(_clean(_t(spark, tables_dir)))
+    return rules.summarize_reviews(_clean(_t(spark, tables_dir), PAYLOAD))
 
 
 def rule_triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +143,7 @@ def fallback_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations of every valid reply."""
     t = _t(spark, tables_dir)
-    return rep.audit_analyses(t.model_replies, _clean(t))
+    return rep.audit_analyses(t.model_replies, _clean(t, PAYLOAD))
 
 
 def retry_exhausted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +165,7 @@ def reply_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def resume_pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads still needing a model call under the current prompt version."""
     t = _t(spark, tables_dir)
-    return rep.resume_pending_requests(cleaning.project_payload(_clean(t)), t.model_replies,
+    return rep.resume_pending_requests(cleaning.project_payload(_clean(t, PAYLOAD)), t.model_replies,
                                        t.label_runs)
 
 
@@ -255,14 +258,14 @@ def attach_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyses left-joined with payload signals on the analysis's id."""
     from .operators.scoring import attach_signals as attach
     t = _t(spark, tables_dir)
-    return attach(t.model_replies, cleaning.project_payload(_clean(t)))
+    return attach(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
 
 
 def score_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyses scored after joining payload signals on the analysis's id."""
     from .operators.scoring import score_analyses as score
     t = _t(spark, tables_dir)
-    return score(t.model_replies, cleaning.project_payload(_clean(t)))
+    return score(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
 
 
 def per_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,14 +279,14 @@ def fallback_rate_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app, analysed reviews that fell back for lack of a usable reply."""
     from .operators.scoring import fallback_rate_by_app as rate
     t = _t(spark, tables_dir)
-    return rate(_clean(t), t.model_replies)
+    return rate(_clean(t, ["review_id", "app_id"]), t.model_replies)
 
 
 def rule_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of keyword-rule against model categories."""
     t = _t(spark, tables_dir)
     lex = _lexicon(t)
-    clean = rules.with_lowered(_clean(t)).withColumn(
+    clean = rules.with_lowered(_clean(t, PAYLOAD)).withColumn(
         "rule_category", lex.category(rules.LOW, True)).drop(rules.LOW)
     both = plan.attach_analyses(clean, t.model_replies, keep=["rule_category"])
     return (both.groupBy("rule_category", F.col("category").alias("model_category"))
@@ -295,7 +298,7 @@ def rule_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned reviews per app and star bucket (missing, out of range)."""
     from .operators.feed import rating_distribution as dist
-    return dist(_clean(_t(spark, tables_dir)))
+    return dist(_clean(_t(spark, tables_dir), ["app_id", "rating"]))
 
 
 def vote_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +311,7 @@ def language_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared language, cleaned reviews the keyword rules categorise."""
     from .operators.feed import language_coverage as coverage
     t = _t(spark, tables_dir)
-    clean = _clean(t)
+    clean = _clean(t, ["language"])
     lowered = rules.with_lowered(clean)
     return coverage(lowered.withColumn("category", _lexicon(t).category(rules.LOW, True)))
 
@@ -407,7 +410,7 @@ def train_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     import logging
     from .operators.models import train_category_classifier as train
     t = _t(spark, tables_dir)
-    res = train(_clean(t), t.review_labels, _lexicon(t), _model_path(spark, "category-model"))
+    res = train(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "category-model"))
     logging.getLogger(__name__).info("category classifier: held-out accuracy %s on %d examples",
                                      res.holdout_accuracy, res.holdout_examples)
     return res.predictions
@@ -418,7 +421,7 @@ def train_urgency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     import logging
     from .operators.models import train_urgency_classifier as train
     t = _t(spark, tables_dir)
-    res = train(_clean(t), t.review_labels, _lexicon(t), _model_path(spark, "urgency-model"))
+    res = train(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "urgency-model"))
     logging.getLogger(__name__).info(
         "urgency classifier: held-out accuracy %s, high recall %s on %d examples",
         res.holdout_accuracy, res.high_recall, res.holdout_examples)
@@ -430,7 +433,7 @@ def train_urgency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of cleaned reviews with nearly the same text."""
     from .operators.similarity import near_duplicate_pairs as pairs
-    return pairs(_clean(_t(spark, tables_dir)))
+    return pairs(_clean(_t(spark, tables_dir), []))
 
 
 def duplicate_author_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +451,7 @@ def audit_sample_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned review's topic cluster, with the cluster's top terms."""
     from .operators.sampling import review_topic_clusters as clusters
-    res = clusters(_clean(_t(spark, tables_dir)))
+    res = clusters(_clean(_t(spark, tables_dir), ["review_id"]))
     return res.assignments.join(F.broadcast(res.topics), "cluster").select(
         "ingest_seq", "review_id", "cluster", "top_terms")
 
@@ -456,7 +459,7 @@ def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelling request text of every payload."""
     from .operators.annotate import render_prompts as render
-    return render(cleaning.project_payload(_clean(_t(spark, tables_dir))))
+    return render(cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD)))
 
 
 def rule_top_urgent(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,9 +63,17 @@ def dedupe_by_text(df: DataFrame) -> DataFrame:
     return first_row_per_key(keyed, "_text_key").drop("_text_key").select(*df.columns)
 
 
-def load_clean_reviews(raw: DataFrame) -> DataFrame:
-    """Required columns present, text present, earliest row of each text."""
+def load_clean_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Required columns present, text present, earliest row of each text.
+
+    ``columns`` names the columns the caller needs (``ingest_seq`` and
+    ``review_text`` are always kept).  They are projected before the dedupe,
+    so the scan reads and the shuffle moves only those; the aggregate's row
+    struct would otherwise keep every column alive."""
     raw = require_columns(raw)
+    if columns is not None:
+        keep = list(dict.fromkeys(["ingest_seq", "review_text", *columns]))
+        raw = raw.select(*[c for c in raw.columns if c in keep])
     return first_row_per_key(drop_missing_text(raw), "review_text").select(*raw.columns)
 
 

@@ -52,13 +52,14 @@ def score(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def triage(raw: DataFrame, replies: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Scored table from the feed and the stored replies (no model calls)."""
-    clean = load_clean_reviews(raw)
+    clean = load_clean_reviews(raw, ["review_id", "rating", "thumbs_up", *(keep or [])])
     return score(attach_analyses(clean, replies, keep), keep)
 
 
 def rule_triage(raw: DataFrame, lexicon: Lexicon, keep: list[str] | None = None) -> DataFrame:
     """Scored table from the feed with the keyword rules (no model at all)."""
-    return rule_label(load_clean_reviews(raw), lexicon, keep)
+    cols = ["review_id", "review_text", "rating", "thumbs_up", *(keep or [])]
+    return rule_label(load_clean_reviews(raw, cols), lexicon, keep)
 
 
 @dataclass
