@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from .cleaning import CLEAN_REVIEWS_SQL, DROP_MISSING_TEXT_SQL
 from ..functions.text import (hours_between, is_missing, is_whole, iso_utc_day,
-                              iso_utc_timestamp, parse_number)
+                              iso_utc_timestamp, parse_number, trim_ws)
 
 # Author names that stand for "no name".
 ANONYMOUS_AUTHORS = ["N/A"]
@@ -62,7 +62,7 @@ def vote_anomalies(raw: DataFrame) -> DataFrame:
 def language_coverage(clean_with_category: DataFrame) -> DataFrame:
     """Per declared language (trimmed, lower-cased; 'unknown' when absent),
     cleaned reviews and how many the keyword rules could categorise."""
-    lang = F.lower(F.trim("language"))
+    lang = F.lower(trim_ws("language"))
     key = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
     agg = clean_with_category.groupBy(key.alias("language")).agg(
         F.count(F.lit(1)).alias("reviews"),

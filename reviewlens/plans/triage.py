@@ -117,3 +117,11 @@ def run_rule_triage(raw: DataFrame, lexicon: Lexicon, out_dir: str,
     """The whole offline run with keyword rules; calls no external service."""
     require_columns(raw)
     return _finish_run(rule_triage(raw, lexicon), raw, out_dir, False, write_csv)
+
+
+def run_clean(raw: DataFrame, out_dir: str) -> dict[str, int]:
+    """Check columns, write the cleaned reviews to ``out_dir`` and return
+    the row counts before and after cleaning."""
+    require_columns(raw)
+    load_clean_reviews(raw).write.mode("overwrite").parquet(out_dir)
+    return cleaning_counts(raw).first().asDict()

@@ -39,3 +39,25 @@ def test_connected_components(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.v: r.label for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d", "f2": "d"}
+
+
+def test_near_duplicates_recall_against_exact_join(spark, sf01):
+    """Exact similarities from an inverted shingle index (every pair sharing
+    a shingle) against the MinHash search on the sf0.01 feed."""
+    from pyspark.sql import functions as F
+    from reviewlens.operators.cleaning import load_clean_reviews
+    from reviewlens.operators.similarity import shingled
+    clean = load_clean_reviews(spark.read.parquet(f"{sf01}/raw_reviews.parquet"), [])
+    docs = shingled(clean).withColumn("n", F.size("sh"))
+    post = docs.select("ingest_seq", "n", F.explode("sh").alias("s"))
+    a = post.select(F.col("ingest_seq").alias("a_seq"), F.col("n").alias("na"), "s")
+    b = post.select(F.col("ingest_seq").alias("b_seq"), F.col("n").alias("nb"), "s")
+    shared = (a.join(b, "s").where(F.col("a_seq") < F.col("b_seq"))
+              .groupBy("a_seq", "b_seq", "na", "nb").agg(F.count("*").alias("k")))
+    exact = shared.select("a_seq", "b_seq", (F.col("k") / (F.col("na") + F.col("nb") - F.col("k")))
+                          .alias("j")).where(F.col("j") >= 0.8)
+    truth = {(r.a_seq, r.b_seq): r.j for r in exact.collect()}
+    got = {(r.a_seq, r.b_seq): r.jaccard for r in near_duplicate_pairs(clean).collect()}
+    assert set(got) <= set(truth)
+    assert len(got) >= 0.9 * len(truth)
+    assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
