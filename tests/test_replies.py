@@ -27,7 +27,7 @@ def test_strip_code_fences(spark):
     assert got == [want for _, want in FENCE_CASES]
 
 
-@pytest.mark.parametrize("content,valid", [
+VALIDATION_CASES = [
     (GOOD, True),
     (EMPTY_TAGS, True),
     ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": [], "x": 1}', True),
@@ -48,11 +48,29 @@ def test_strip_code_fences(spark):
     ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": [1]}', False),
     ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "a\nb", "tags": []}', False),
     (None, False),
-])
+    ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": []}] {"x": 1}', False),
+    ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": [], "n": Infinity}', True),
+    ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": [null, "a"]}', False),
+    ('{"review_id": "r1", "category": "bug", "urgency": "high", "summary": true, "tags": []}', False),
+]
+
+
+@pytest.mark.parametrize("content,valid", VALIDATION_CASES)
 def test_validate(content, valid):
     assert _validate(content)[0] is valid
 
 
+def test_spark_validation_agrees_with_python(spark):
+    from pyspark.sql import functions as F
+    from reviewlens.functions.replies import parse_reply
+    rows = [(i, c) for i, (c, _) in enumerate(VALIDATION_CASES)]
+    df = spark.createDataFrame(rows, "i int, c string")
+    got = df.orderBy("i").select(parse_reply(F.col("c")).alias("p")).collect()
+    for (content, want), r in zip(VALIDATION_CASES, got):
+        assert r.p.valid is want, content
+        assert tuple(r.p) == _validate(content) or not want, content
+
+
 def test_duplicate_key_takes_last_value():
     out = _validate('{"review_id": "r1", "review_id": "r9", "category": "bug", '
                     '"urgency": "high", "summary": "s", "tags": []}')
