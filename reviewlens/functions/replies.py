@@ -67,13 +67,18 @@ def _validate(text):
             list(tags), list(obj.keys()))
 
 
-@F.pandas_udf(PARSED_TYPE)
-def parse_reply_python(content: pd.Series) -> pd.DataFrame:
+def _validate_batch(content: pd.Series) -> pd.DataFrame:
     """Validate a batch of unfenced replies against the analysis schema."""
     rows = [_validate(x) for x in content]
     return pd.DataFrame(rows, columns=[f.name for f in PARSED_TYPE.fields])
 
 
+# Declared non-deterministic only as an optimizer barrier: Catalyst then
+# neither pushes filters below the projection that parses replies nor
+# inlines the parse into later expressions, so each reply is parsed once.
+parse_reply_python = F.pandas_udf(_validate_batch, PARSED_TYPE).asNondeterministic()
+
+
 def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 

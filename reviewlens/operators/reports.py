@@ -118,7 +118,12 @@ def score_histogram(scored: DataFrame, width: int = 10) -> DataFrame:
 
 
 def _distinct_tags(scored: DataFrame, *keep: str) -> DataFrame:
-    return scored.select(*keep, F.explode(F.array_distinct("tags")).alias("tag"))
+    """One row per distinct tag of each row.  ``explode_outer`` plus a null
+    filter on its output, because a plain ``explode`` makes Spark infer a
+    ``size(tags) > 0`` filter and push it below the joins into the reply
+    parsing, which then runs twice."""
+    return (scored.select(*keep, F.explode_outer(F.array_distinct("tags")).alias("tag"))
+            .where(F.col("tag").isNotNull()))
 
 
 def tag_frequency(scored: DataFrame) -> DataFrame:
@@ -137,10 +142,13 @@ def tag_cooccurrence(scored: DataFrame) -> DataFrame:
     """Rows per unordered pair of distinct tags on the same review.
 
     Pairs are formed inside each row's own (small) tag set by exploding it
-    twice; rows are never paired with each other."""
-    tags = scored.where(F.size("tags") >= 2).select(
+    twice (``explode_outer``, see ``_distinct_tags``); rows are never paired
+    with each other."""
+    tags = scored.select(
         F.array_sort(F.array_distinct(F.filter("tags", lambda x: x.isNotNull()))).alias("t"))
-    firsts = tags.select("t", F.explode("t").alias("tag_a"))
-    pairs = firsts.select("tag_a", F.explode(F.filter("t", lambda x: x > F.col("tag_a")))
-                          .alias("tag_b"))
+    firsts = (tags.select("t", F.explode_outer("t").alias("tag_a"))
+              .where(F.col("tag_a").isNotNull()))
+    pairs = (firsts.select("tag_a", F.explode_outer(F.filter("t", lambda x: x > F.col("tag_a")))
+                           .alias("tag_b"))
+             .where(F.col("tag_b").isNotNull()))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("reviews"))
