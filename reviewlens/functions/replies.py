@@ -3,12 +3,12 @@
 Fence stripping is a pair of Spark regular expressions.  Validation follows
 Python's ``json`` module exactly: a repeated key keeps its last value,
 ``NaN``/``Infinity`` are numbers, raw control characters inside strings are
-errors.  Most replies are decided in the JVM: when Spark's ``parse_json``
-reads the reply as exactly one object, Python would read the same object,
-and the type checks run on the variant.  Only replies Spark rejects (where
-the two parsers can disagree, e.g. repeated keys or NaN) are handed to the
-Python validator, an Arrow-batched pandas UDF that receives null for every
-other row.
+errors.  Spark's JSON readers differ on exactly these points, so the check
+runs as an Arrow-batched pandas UDF around ``json.loads``: one small, pure
+function per reply, with Spark partitioning and scheduling the work.  (A
+JVM-first variant, ``try_parse_json`` plus single-document guards, gave the
+same answers but ran about three times slower, because the guards parse
+each reply several times.)
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,35 +79,11 @@ def _validate_batch(content: pd.Series) -> pd.DataFrame:
 parse_reply_python = F.pandas_udf(_validate_batch, PARSED_TYPE).asNondeterministic()
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
 def parse_reply(content: str | Column) -> Column:
     """Struct (valid, echoed_id, category, urgency, summary, tags, keys)."""
-    c = col_(content)
-    v = F.try_parse_json(c)
-    one_object = (c.startswith("{") & c.endswith("}")
-                  & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
-                  & (F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2))
-    in_jvm = F.coalesce(v.isNotNull() & one_object
-                        & F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    tags = F.try_variant_get(v, "$.tags", "array<string>")
-    tags_ok = (_json_type(v, "$.tags").isin("ARRAY<STRING>", "ARRAY<VOID>")
-               & ~F.exists(tags, lambda t: t.isNull()))
-    strings_ok = None
-    for k in ANALYSIS_FIELDS[:4]:
-        ok = _json_type(v, f"$.{k}") == "STRING"
-        strings_ok = ok if strings_ok is None else strings_ok & ok
-    valid = F.coalesce(strings_ok & tags_ok, F.lit(False))
-
-    def field(k: str) -> Column:
-        return F.when(valid, F.try_variant_get(v, f"$.{k}", "string"))
-
-    jvm = F.struct(
-        valid.alias("valid"), field("review_id").alias("echoed_id"),
-        field("category").alias("category"), field("urgency").alias("urgency"),
-        field("summary").alias("summary"), F.when(valid, tags).alias("tags"),
-        F.when(valid, F.json_object_keys(c)).alias("keys"))
-    python = parse_reply_python(F.when(in_jvm, F.lit(None).cast("string")).otherwise(c))
-    return F.when(in_jvm, jvm).otherwise(python)
+    return parse_reply_python(col_(content))
+
+
+def parse_replies(df: DataFrame, content: str = "content", out: str = "p") -> DataFrame:
+    """Adds the parsed struct ``out`` for the reply text in ``content``."""
+    return df.withColumn(out, parse_reply(content))

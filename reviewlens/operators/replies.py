@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CATEGORIES, GENERIC_TAGS, MAX_TAGS
-from ..functions.replies import ANALYSIS_FIELDS, parse_reply, strip_code_fences as unfence
+from ..functions.replies import ANALYSIS_FIELDS, parse_replies, strip_code_fences as unfence
 from .cleaning import CLEAN_REVIEWS_SQL
 from ..functions.scoring import (FLOOR_HIGH_VOTES, FLOOR_MEDIUM_VOTES, FLOOR_RATING,
                                  URGENCY_LEVELS, coerce_rating, coerce_votes)
@@ -48,7 +48,7 @@ def strip_code_fences(replies: DataFrame) -> DataFrame:
 
 def parse_content(df: DataFrame, content: str = "content") -> DataFrame:
     """Adds the parsed struct ``p`` (valid, echoed_id, fields, keys)."""
-    return df.withColumn("p", parse_reply(F.col(content)))
+    return parse_replies(df, content, "p")
 
 
 def parse_analyses(replies: DataFrame) -> DataFrame:
