@@ -92,7 +92,7 @@ def project_payload(clean: DataFrame) -> DataFrame:
     return clean.select(*PAYLOAD_COLUMNS)
 
 
-# -- reference SQL (DuckDB) stating what the cleaning queries return ---------
+# -- DuckDB statements of what the cleaning queries return (used as test oracles) --
 
 _PRESENT = ("review_text IS NOT NULL AND review_text NOT IN ('', '#N/A', '#N/A N/A', "
             "'#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', "

@@ -315,7 +315,7 @@ def spike_alerts(daily_bugs: DataFrame, min_bugs: int = SPIKE_MIN_BUGS,
         "app_id", "day", F.col("bug_reviews").cast("bigint").alias("bug_reviews"), "baseline")
 
 
-# -- reference SQL (DuckDB) stating what the feed queries return -------------
+# -- DuckDB statements of what the feed queries return (used as test oracles) --
 
 _NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 

@@ -180,7 +180,7 @@ def resume_pending_requests(payload: DataFrame, replies: DataFrame, runs: DataFr
     return payload.join(answered, "review_id", "left_anti").select(*payload.columns)
 
 
-# -- reference SQL (DuckDB) stating what the reply queries return ------------
+# -- DuckDB statements of what the reply queries return (used as test oracles) --
 
 CURRENT_REPLY_SQL = """
 SELECT review_id, reply_id, run_id, requested_at, raw_reply FROM (

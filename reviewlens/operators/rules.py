@@ -87,7 +87,7 @@ def rule_label(clean: DataFrame, lexicon: Lexicon, keep: list[str] | None = None
         priority_score("urgency", "rating", "thumbs_up").alias("priority_score"), *keep)
 
 
-# -- reference SQL (DuckDB) stating what the rule queries return -------------
+# -- DuckDB statements of what the rule queries return (used as test oracles) --
 
 _NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
