@@ -63,7 +63,7 @@ def model_vs_human_agreement(consensus: DataFrame, scored: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("reviews"))
 
 
-# -- reference SQL (DuckDB) stating what the consensus query returns ---------
+# -- DuckDB statement of what the consensus query returns (used as a test oracle) --
 
 GOLD_LABEL_CONSENSUS_SQL = """
 WITH n AS (
