@@ -8,11 +8,16 @@ scheduler or notebook calls, one per report or table the team maintains.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import session
+from .functions import scoring as fscoring
 from .functions.lexicon import Lexicon
-from .operators import cleaning, reports, replies as rep, rules
+from .operators import (annotate, cleaning, feed, labels, models, reports, replies as rep, rules,
+                        sampling, scoring, similarity)
 from .plans import triage as plan
 from .sources.tables import Tables
 
@@ -178,9 +183,8 @@ def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def urgency_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring weight of each analysed review's urgency."""
-    from .functions.scoring import urgency_weight as weight
     return _triage(_t(spark, tables_dir)).select(
-        "ingest_seq", "urgency", weight("urgency").alias("weight"))
+        "ingest_seq", "urgency", fscoring.urgency_weight("urgency").alias("weight"))
 
 
 def priority_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,30 +260,26 @@ def top_urgent_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyses left-joined with payload signals on the analysis's id."""
-    from .operators.scoring import attach_signals as attach
     t = _t(spark, tables_dir)
-    return attach(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
+    return scoring.attach_signals(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
 
 
 def score_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyses scored after joining payload signals on the analysis's id."""
-    from .operators.scoring import score_analyses as score
     t = _t(spark, tables_dir)
-    return score(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
+    return scoring.score_analyses(t.model_replies, cleaning.project_payload(_clean(t, PAYLOAD)))
 
 
 def per_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app: analysed reviews, high urgency, mean rating, total priority."""
-    from .operators.scoring import per_app_summary as summary
     t = _t(spark, tables_dir)
-    return summary(_triage(t, keep=["app_id"]), t.apps)
+    return scoring.per_app_summary(_triage(t, keep=["app_id"]), t.apps)
 
 
 def fallback_rate_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app, analysed reviews that fell back for lack of a usable reply."""
-    from .operators.scoring import fallback_rate_by_app as rate
     t = _t(spark, tables_dir)
-    return rate(_clean(t, ["review_id", "app_id"]), t.model_replies)
+    return scoring.fallback_rate_by_app(_clean(t, ["review_id", "app_id"]), t.model_replies)
 
 
 def rule_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,120 +297,101 @@ def rule_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned reviews per app and star bucket (missing, out of range)."""
-    from .operators.feed import rating_distribution as dist
-    return dist(_clean(_t(spark, tables_dir), ["app_id", "rating"]))
+    return feed.rating_distribution(_clean(_t(spark, tables_dir), ["app_id", "rating"]))
 
 
 def vote_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app, missing, non-numeric, negative, fractional and huge votes."""
-    from .operators.feed import vote_anomalies as anomalies
-    return anomalies(_t(spark, tables_dir).raw_reviews)
+    return feed.vote_anomalies(_t(spark, tables_dir).raw_reviews)
 
 
 def language_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared language, cleaned reviews the keyword rules categorise."""
-    from .operators.feed import language_coverage as coverage
     t = _t(spark, tables_dir)
     clean = _clean(t, ["language"])
     lowered = rules.with_lowered(clean)
-    return coverage(lowered.withColumn("category", _lexicon(t).category(rules.LOW, True)))
+    return feed.language_coverage(lowered.withColumn("category", _lexicon(t).category(rules.LOW, True)))
 
 
 def duplicate_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact texts posted more than once, with ids, authors and apps."""
-    from .operators.feed import duplicate_text_report as report
-    return report(_t(spark, tables_dir).raw_reviews)
+    return feed.duplicate_text_report(_t(spark, tables_dir).raw_reviews)
 
 
 def normalized_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts equal up to case, white space and Unicode form."""
-    from .operators.feed import normalized_duplicate_texts as norm
-    return norm(_t(spark, tables_dir).raw_reviews)
+    return feed.normalized_duplicate_texts(_t(spark, tables_dir).raw_reviews)
 
 
 def prolific_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred author names with the most distinct reviews."""
-    from .operators.feed import prolific_authors as prolific
-    return prolific(_t(spark, tables_dir).raw_reviews)
+    return feed.prolific_authors(_t(spark, tables_dir).raw_reviews)
 
 
 def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct author names per app."""
-    from .operators.feed import distinct_authors_approx as approx
-    return approx(_t(spark, tables_dir).raw_reviews)
+    return feed.distinct_authors_approx(_t(spark, tables_dir).raw_reviews)
 
 
 def quarantine_invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows failing validation, with the failed checks."""
-    from .operators.feed import quarantine_invalid_reviews as quarantine
     t = _t(spark, tables_dir)
-    return quarantine(t.raw_reviews, t.apps)
+    return feed.quarantine_invalid_reviews(t.raw_reviews, t.apps)
 
 
 def review_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per review id: the last-read version of each review."""
-    from .operators.feed import latest_versions
-    return latest_versions(_t(spark, tables_dir).raw_reviews)
+    return feed.latest_versions(_t(spark, tables_dir).raw_reviews)
 
 
 def developer_response_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app, answered current reviews and the median answer delay."""
-    from .operators.feed import developer_response_coverage as coverage, latest_versions
-    return coverage(latest_versions(_t(spark, tables_dir).raw_reviews, ["review_timestamp"]))
+    return feed.developer_response_coverage(feed.latest_versions(_t(spark, tables_dir).raw_reviews, ["review_timestamp"]))
 
 
 def response_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate answer-delay quantiles per app."""
-    from .operators.feed import latest_versions, response_delay_quantiles as quantiles
-    return quantiles(latest_versions(_t(spark, tables_dir).raw_reviews, ["review_timestamp"]))
+    return feed.response_delay_quantiles(feed.latest_versions(_t(spark, tables_dir).raw_reviews, ["review_timestamp"]))
 
 
 def daily_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-labelled reviews per UTC day and category."""
-    from .operators.feed import daily_category_trend as trend
-    return trend(_rule_triage(_t(spark, tables_dir), keep=["review_timestamp"]))
+    return feed.daily_category_trend(_rule_triage(_t(spark, tables_dir), keep=["review_timestamp"]))
 
 
 def version_bug_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bug share per app release next to the previous release's share."""
-    from .operators.feed import version_bug_share as share
     t = _t(spark, tables_dir)
-    return share(_rule_triage(t, keep=["app_id", "source", "app_version"]), t.app_releases)
+    return feed.version_bug_share(_rule_triage(t, keep=["app_id", "source", "app_version"]), t.app_releases)
 
 
 def bug_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App days whose bug reports jump to three times the week before."""
-    from .operators.feed import daily_bug_counts, spike_alerts
     ruled = _rule_triage(_t(spark, tables_dir), keep=["app_id", "review_timestamp"])
-    return spike_alerts(daily_bug_counts(ruled))
+    return feed.spike_alerts(feed.daily_bug_counts(ruled))
 
 
 # -- human labels and learned labellers --------------------------------------------
 
 def gold_label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One agreed category and urgency per human-labelled review."""
-    from .operators.labels import gold_label_consensus as consensus
-    return consensus(_t(spark, tables_dir).review_labels)
+    return labels.gold_label_consensus(_t(spark, tables_dir).review_labels)
 
 
 def model_vs_human_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of human consensus against model categories."""
-    from .operators.labels import gold_label_consensus as consensus, model_vs_human_agreement as agree
     t = _t(spark, tables_dir)
-    return agree(consensus(t.review_labels), _triage(t))
+    return labels.model_vs_human_agreement(labels.gold_label_consensus(t.review_labels), _triage(t))
 
 
 def _model_path(spark: SparkSession, name: str) -> str:
-    from .session import scratch_path
-    return scratch_path(spark, name)
+    return session.scratch_path(spark, name)
 
 
 def train_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category predicted by a classifier trained on human labels."""
-    import logging
-    from .operators.models import train_category_classifier as train
     t = _t(spark, tables_dir)
-    res = train(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "category-model"))
+    res = models.train_category_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "category-model"))
     logging.getLogger(__name__).info("category classifier: held-out accuracy %s on %d examples",
                                      res.holdout_accuracy, res.holdout_examples)
     return res.predictions
@@ -418,10 +399,8 @@ def train_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def train_urgency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Urgency predicted by a classifier trained on human labels."""
-    import logging
-    from .operators.models import train_urgency_classifier as train
     t = _t(spark, tables_dir)
-    res = train(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "urgency-model"))
+    res = models.train_urgency_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "urgency-model"))
     logging.getLogger(__name__).info(
         "urgency classifier: held-out accuracy %s, high recall %s on %d examples",
         res.holdout_accuracy, res.high_recall, res.holdout_examples)
@@ -432,34 +411,29 @@ def train_urgency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of cleaned reviews with nearly the same text."""
-    from .operators.similarity import near_duplicate_pairs as pairs
-    return pairs(_clean(_t(spark, tables_dir), []))
+    return similarity.near_duplicate_pairs(_clean(_t(spark, tables_dir), []))
 
 
 def duplicate_author_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of authors linked by posting the same text under other ids."""
-    from .operators.similarity import duplicate_author_rings as rings
-    return rings(_t(spark, tables_dir).raw_reviews)
+    return similarity.duplicate_author_rings(_t(spark, tables_dir).raw_reviews)
 
 
 def audit_sample_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to twenty randomly drawn reviews per rule category."""
-    from .operators.sampling import audit_sample_per_category as sample
-    return sample(_rule_triage(_t(spark, tables_dir), keep=["review_text"]))
+    return sampling.audit_sample_per_category(_rule_triage(_t(spark, tables_dir), keep=["review_text"]))
 
 
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned review's topic cluster, with the cluster's top terms."""
-    from .operators.sampling import review_topic_clusters as clusters
-    res = clusters(_clean(_t(spark, tables_dir), ["review_id"]))
+    res = sampling.review_topic_clusters(_clean(_t(spark, tables_dir), ["review_id"]))
     return res.assignments.join(F.broadcast(res.topics), "cluster").select(
         "ingest_seq", "review_id", "cluster", "top_terms")
 
 
 def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelling request text of every payload."""
-    from .operators.annotate import render_prompts as render
-    return render(cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD)))
+    return annotate.render_prompts(cleaning.project_payload(_clean(_t(spark, tables_dir), PAYLOAD)))
 
 
 def rule_top_urgent(spark: SparkSession, tables_dir: str) -> DataFrame:
