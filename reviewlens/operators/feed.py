@@ -229,7 +229,13 @@ def _response_delays(latest: DataFrame) -> DataFrame:
 
 def developer_response_coverage(latest: DataFrame) -> DataFrame:
     """Per app: current reviews, answered ones, their share and the exact
-    median answer delay in hours."""
+    median answer delay in hours.
+
+    The exact median keeps a value -> count map per app, merged across tasks
+    after map-side combining.  Delays come from whole-second timestamps, so
+    an app's map holds at most one entry per distinct delay second, however
+    many reviews the app has; the hot app does not pull its rows into one
+    task."""
     d = _response_delays(latest)
     agg = d.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("reviews"),
