@@ -80,7 +80,7 @@ def _pipeline(labels: list[str], numeric: list[str]) -> Pipeline:
         VectorAssembler(inputCols=["_idf1", "_idf2", "_rule_vec", *numeric],
                         outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=40, regParam=0.01, elasticNetParam=0.0),
+                           maxIter=25, regParam=0.01, elasticNetParam=0.0),
     ]
     return Pipeline(stages=stages)
 
