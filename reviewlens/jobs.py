@@ -439,3 +439,10 @@ def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_top_urgent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten reviews to look at first, by the offline keyword rules."""
     return reports.top_urgent(_rule_triage(_t(spark, tables_dir)))
+
+
+def review_release_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bug reports in the week before and after each app release."""
+    t = _t(spark, tables_dir)
+    ruled = _rule_triage(t, keep=["app_id", "source", "review_timestamp"])
+    return feed.review_release_impact(ruled, t.app_releases)

@@ -384,3 +384,41 @@ SELECT CAST(row_number() OVER (ORDER BY reviews DESC, author_name) AS INTEGER) A
        author_name, reviews, apps, copied
 FROM a ORDER BY reviews DESC, author_name LIMIT 100
 """
+
+
+RELEASE_WINDOW_DAYS = 7
+
+
+def review_release_impact(ruled: DataFrame, releases: DataFrame,
+                          days: int = RELEASE_WINDOW_DAYS) -> DataFrame:
+    """Per release: rule-labelled reviews of the same app and platform in the
+    ``days`` UTC days before the release day and in the ``days`` days from
+    it on, with bug reports and bug share in each window.
+
+    Reviews are first reduced to counts per (app, platform, day); the
+    release table then meets those daily counts on (app, platform) with a
+    day-range condition, so no review row is ever paired with a release."""
+    daily = ruled.select(
+        "app_id", _platform().alias("platform"), iso_utc_day("review_timestamp").alias("day"),
+        "category").where(F.col("platform").isNotNull() & F.col("day").isNotNull()).groupBy(
+        "app_id", "platform", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("category") == "bug", 1)).alias("bugs"))
+    rel = releases.select("release_id", F.col("app_id").alias("r_app"),
+                          F.col("platform").alias("r_platform"), "version", "released_at",
+                          F.to_date("released_at").alias("d0"))
+    offset = F.datediff(F.col("day"), F.col("d0"))
+    cond = ((F.col("r_app") == F.col("app_id")) & (F.col("r_platform") == F.col("platform"))
+            & (offset >= -days) & (offset < days))
+    j = rel.join(daily, cond, "left").drop("app_id", "platform").withColumnRenamed(
+        "r_app", "app_id").withColumnRenamed("r_platform", "platform")
+    before = offset < 0
+    agg = j.groupBy("release_id", "app_id", "platform", "version", "released_at").agg(
+        F.coalesce(F.sum(F.when(before, F.col("n"))), F.lit(0)).cast("bigint").alias("reviews_before"),
+        F.coalesce(F.sum(F.when(before, F.col("bugs"))), F.lit(0)).cast("bigint").alias("bugs_before"),
+        F.coalesce(F.sum(F.when(~before, F.col("n"))), F.lit(0)).cast("bigint").alias("reviews_after"),
+        F.coalesce(F.sum(F.when(~before, F.col("bugs"))), F.lit(0)).cast("bigint").alias("bugs_after"))
+    return agg.select(
+        "app_id", "platform", "version", "released_at", "reviews_before", "bugs_before",
+        "reviews_after", "bugs_after",
+        (F.col("bugs_before") / F.nullif(F.col("reviews_before"), F.lit(0))).alias("bug_share_before"),
+        (F.col("bugs_after") / F.nullif(F.col("reviews_after"), F.lit(0))).alias("bug_share_after"))

@@ -117,3 +117,35 @@ def test_classifiers_meet_quality(spark, sf1):
     assert cat.predictions.where(F.col("predicted_category").isNull()).count() == 0
     urg = models.train_urgency_classifier(clean, t.review_labels, lex)
     assert urg.holdout_accuracy >= 0.75 and urg.high_recall >= 0.70
+
+
+def test_release_impact_matches_brute_force(spark, sf001):
+    import datetime as dt
+    from reviewlens.functions.lexicon import Lexicon
+    from reviewlens.plans.triage import rule_triage
+    from reviewlens.operators.feed import review_release_impact
+    from reviewlens.sources.tables import load_table
+    lex = Lexicon.from_table(load_table(spark, sf001, "lexicon_terms"))
+    ruled = rule_triage(load_table(spark, sf001, "raw_reviews"), lex,
+                        keep=["app_id", "source", "review_timestamp"])
+    rel = load_table(spark, sf001, "app_releases")
+    got = {(r.app_id, r.platform, r.version): (r.reviews_before, r.bugs_before, r.reviews_after,
+                                               r.bugs_after)
+           for r in review_release_impact(ruled, rel).collect()}
+    plat = {"google_play": "android", "app_store": "ios"}
+    rows = []
+    for r in ruled.collect():
+        ts = r.review_timestamp
+        try:
+            day = dt.datetime.strptime(ts, "%Y-%m-%dT%H:%M:%SZ").date() if ts and len(ts) == 20 else None
+        except ValueError:
+            day = None
+        if day and r.source in plat:
+            rows.append((r.app_id, plat[r.source], day, r.category == "bug"))
+    for x in rel.collect():
+        d0 = x.released_at.date()
+        mine = [(d - d0).days for a, p, d, _ in rows if a == x.app_id and p == x.platform]
+        bugs = [(d - d0).days for a, p, d, b in rows if a == x.app_id and p == x.platform and b]
+        want = (sum(-7 <= o < 0 for o in mine), sum(-7 <= o < 0 for o in bugs),
+                sum(0 <= o < 7 for o in mine), sum(0 <= o < 7 for o in bugs))
+        assert got[(x.app_id, x.platform, x.version)] == want
