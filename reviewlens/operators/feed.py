@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .cleaning import CLEAN_REVIEWS_SQL, DROP_MISSING_TEXT_SQL
+from .rules import CLASSIFY_CATEGORY_SQL
 from ..functions.text import (hours_between, is_missing, is_whole, iso_utc_day,
                               iso_utc_timestamp, parse_number, trim_ws)
 
@@ -422,3 +423,15 @@ def review_release_impact(ruled: DataFrame, releases: DataFrame,
         "reviews_after", "bugs_after",
         (F.col("bugs_before") / F.nullif(F.col("reviews_before"), F.lit(0))).alias("bug_share_before"),
         (F.col("bugs_after") / F.nullif(F.col("reviews_after"), F.lit(0))).alias("bug_share_after"))
+
+
+LANGUAGE_COVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}), cat AS ({CLASSIFY_CATEGORY_SQL}),
+k AS (SELECT lower(regexp_replace(c.language, '^\\s+|\\s+$', '', 'g')) AS l, cat.category
+      FROM clean c JOIN cat ON cat.ingest_seq = c.ingest_seq)
+SELECT CASE WHEN l IS NULL OR l = '' THEN 'unknown' ELSE l END AS language,
+       CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE category <> 'other') AS BIGINT) AS matched,
+       count(*) FILTER (WHERE category <> 'other') / count(*) AS matched_share
+FROM k GROUP BY 1
+"""

@@ -29,6 +29,7 @@ CASES = [
     (jobs.resume_pending_requests, replies.RESUME_PENDING_SQL),
     (jobs.rating_distribution, feed.RATING_DISTRIBUTION_SQL),
     (jobs.vote_anomalies, feed.VOTE_ANOMALIES_SQL),
+    (jobs.language_coverage, feed.LANGUAGE_COVERAGE_SQL),
     (jobs.duplicate_text_report, feed.DUPLICATE_TEXT_REPORT_SQL),
     (jobs.review_latest_version, feed.REVIEW_LATEST_VERSION_SQL),
     (jobs.prolific_authors, feed.PROLIFIC_AUTHORS_SQL),
