@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current is not None:
         # Spark appends a per-application folder; its parent is the root.
         return current.rstrip("/").rsplit("/", 1)[0].replace("file:", "", 1)
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="reviewlens-ckpt-")
     sc.setCheckpointDir(local)
     return local
@@ -68,3 +70,20 @@ def _conf_or_none(spark: SparkSession) -> str | None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df, computed once and read back from a table in the shared folder.
+
+    Later steps read the table instead of computing df again, also after an
+    executor is lost.  Shuffle files of the finished job are freed at once.
+    """
+    spark = df.sparkSession
+    path, free = scratch_path(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(free, None)
+    spark.conf.set(free, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(free) if before is None else spark.conf.set(free, before)
+    return spark.read.schema(df.schema).parquet(path)
