@@ -1,31 +1,97 @@
 """Ask something about hashed items of all documents and get an answer for each item.
 
 Billions of small items (word windows, shingles) are too costly as rows of
-their own.  Here each map task packs the items of many documents into one row
-for each bucket of hash values, so a shuffled item takes little more than its
-key.  A bucket sees every document that holds an item, answers with one byte
-for each item, and the answers go back to the documents, which find them again
-by hashing their text once more.  The number of buckets follows the size of
-the text, so a bucket's size does not.
+their own.  Here documents are dealt into slices of a few megabytes by a hash
+of their id.  A slice sends its items as one row for each bucket of hash
+values, so a shuffled item takes little more than its key.  A bucket sees
+every document that holds an item and answers with one byte for each.  The
+answers go back to the slice, which finds its items again by hashing its texts
+once more.  The numbers of slices and buckets follow the size of the text, so
+the memory that one takes does not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-BUCKET_TEXT_BYTES = 24 << 20
-PACKED = "bucket int, doc_ids binary, counts binary, keys binary, marks binary"
-ANSWERS = "doc_id long, kind int, bucket int, codes binary"
+from reviewlens.llm.texts import BYTE_CODES, Slice, slices
 
+SLICE_TEXT_BYTES, BUCKET_TEXT_BYTES = 3 << 20, 24 << 20
+ADDRESS = "slice int, part int, bucket int"
+PACKED = f"{ADDRESS}, doc_ids binary, counts binary, keys binary, marks binary"
+ANSWERS = f"{ADDRESS}, kind int, codes binary"
+
+Batches = Iterator[pa.RecordBatch]
 
-def bucket_count(docs: DataFrame) -> int:
-    """Buckets so that each takes the items of about BUCKET_TEXT_BYTES of text."""
-    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    return int(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT_BYTES)))
+
+@dataclass
+class Part:
+    """Texts of a slice that are worked on together."""
+
+    number: int
+    ids: np.ndarray
+    texts: Slice
+    answers: list[tuple[int, int, pa.Scalar]]
+
+
+class Corpus:
+    """doc_id and text of docs in slices."""
+
+    def __init__(self, docs: DataFrame, codes: np.ndarray = BYTE_CODES):
+        text = F.coalesce("text", F.lit("")).alias("text")
+        size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+        least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets, self.codes = int(max(least, -(-size // BUCKET_TEXT_BYTES))), codes
+        slice_ = F.pmod(F.xxhash64("doc_id"), F.lit(int(max(least, -(-size // SLICE_TEXT_BYTES))))).cast("int")
+        self.docs = docs.select("doc_id", text, slice_.alias("slice"))
+
+    def __getstate__(self) -> dict:
+        return {"buckets": self.buckets, "codes": self.codes}  # what tasks need
+
+    def parts(self, table: pa.Table, answers: pa.Table | None = None) -> Iterator[Part]:
+        """The same parts in the same order each time."""
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        replies: dict[int, list] = {}
+        if answers is not None and len(answers):
+            for part, *reply in zip(*(answers[c].to_pylist() for c in ("part", "kind", "bucket")), answers["codes"]):
+                replies.setdefault(part, []).append(reply)
+        ids = np.asarray(table["doc_id"].fill_null(-(1 << 63)))
+        for number, texts in enumerate(slices(pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string()), self.codes)):
+            yield Part(number, ids[texts.rows], texts, replies.get(number, []))
+
+    def ask(self, items: Callable[[Part], tuple[np.ndarray, ...]], answers: DataFrame | None = None) -> DataFrame:
+        """Packed rows of all items: owner (text of the part, never falling), hashes, keys and marks."""
+
+        def packed(part: Part, slice_: int) -> pa.Table:
+            return pack(part, slice_, *items(part), self.buckets)
+
+        def each(texts: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+            slice_ = texts["slice"][0].as_py() if len(texts) else 0
+            return pa.concat_tables([EMPTY, *(packed(p, slice_) for p in self.parts(texts, replies))])
+
+        return self.apply(each, PACKED, answers)
+
+    def apply(self, each: Callable[..., pa.Table], schema: str, answers: DataFrame | None = None) -> DataFrame:
+        """each(texts, answers) for every slice."""
+        if answers is None:
+            return self.docs.groupBy("slice").applyInArrow(lambda texts: each(texts), schema)
+        return self.docs.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda texts, replies: each(texts, replies), schema)
+
+    def find(self, part: Part, kind: int, hashes: np.ndarray) -> np.ndarray:
+        """The answer to each item, given the items in the order in which they were asked about."""
+        codes = np.zeros(len(hashes), np.uint8)
+        if replies := [(bucket, held) for k, bucket, held in part.answers if k == kind]:
+            of = buckets_of(hashes, self.buckets)
+            order = np.argsort(of, kind="stable")
+            for begin, (_, held) in zip(np.searchsorted(of[order], np.array([b for b, _ in replies], of.dtype)), replies):
+                found = np.frombuffer(held.as_buffer(), np.uint8)
+                codes[order[begin : begin + len(found)]] = found
+        return codes
 
 
 def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -40,8 +106,8 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def pack(doc_ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, keys: np.ndarray, marks: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket in use. owner: the document of each item, never falling."""
+def pack(part: Part, slice_: int, owner: np.ndarray, hashes: np.ndarray, keys: np.ndarray, marks: np.ndarray, buckets: int) -> pa.Table:
+    """One row for each bucket in use."""
     of = buckets_of(hashes, buckets)
     order = np.argsort(of, kind="stable")
     of, owner = of[order], owner[order]
@@ -50,78 +116,41 @@ def pack(doc_ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, keys: np.nd
     run = turn.copy()
     run[1:] |= owner[1:] != owner[:-1]
     rows, runs = np.append(np.flatnonzero(turn), len(of)), np.append(np.flatnonzero(run), len(of))
-    per_row = np.searchsorted(runs, rows)
-    return pa.RecordBatch.from_arrays(
+    per_row, n = np.searchsorted(runs, rows), len(rows) - 1
+    return pa.table(
         [
-            pa.array(of[rows[:-1]].astype(np.int32)),
-            _binary(doc_ids[owner[runs[:-1]]].astype(np.int64), per_row),
-            _binary(np.diff(runs).astype(np.uint32), per_row),
-            _binary(keys[order], rows),
-            _binary(marks[order].astype(np.uint8), rows),
+            pa.array(np.full(n, slice_, np.int32)), pa.array(np.full(n, part.number, np.int32)), pa.array(of[rows[:-1]].astype(np.int32)),
+            _binary(part.ids[owner[runs[:-1]]], per_row), _binary(np.diff(runs).astype(np.uint32), per_row),
+            _binary(keys[order], rows), _binary(marks[order].astype(np.uint8), rows),
         ],
-        names=["bucket", "doc_ids", "counts", "keys", "marks"],
+        schema=EMPTY.schema,
     )
 
 
+EMPTY = pa.schema([*((c, pa.int32()) for c in ("slice", "part", "bucket")), *((c, pa.binary()) for c in ("doc_ids", "counts", "keys", "marks"))]).empty_table()
+
+
 def answered(packed: DataFrame, key_type: type, kind: int, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """A row for each document and bucket with an answer other than 0.
+    """A row for each packed row with an answer other than 0.
 
     judge(keys, docs, marks) returns a byte for each item of one bucket.
     """
 
     def one_bucket(table: pa.Table) -> pa.Table:
-        get = lambda name, dtype: np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in table[name]])
-        doc_ids, counts = get("doc_ids", np.int64), get("counts", np.uint32).astype(np.int64)
-        codes = judge(get("keys", key_type), np.repeat(doc_ids, counts), get("marks", np.uint8)).astype(np.uint8)
-        ends = np.cumsum(counts)
-        bounds = np.append(0, ends)
-        some = np.maximum.reduceat(codes, bounds[:-1]) > 0
-        taken = np.append(0, np.cumsum(counts[some]))
-        n = int(some.sum())
-        return pa.table(
-            [pa.array(doc_ids[some]), pa.array(np.full(n, kind, np.int32)), pa.array(np.full(n, table["bucket"][0].as_py(), np.int32)), _binary(codes[np.repeat(some, counts)], taken)],
-            names=["doc_id", "kind", "bucket", "codes"],
-        )
+        get = lambda name, dtype: [np.frombuffer(x.as_buffer(), dtype) for x in table[name]]
+        keys, docs = get("keys", key_type), np.repeat(np.concatenate(get("doc_ids", np.int64)), np.concatenate(get("counts", np.uint32)))
+        bounds = np.append(0, np.cumsum([len(k) for k in keys]))
+        codes = judge(np.concatenate(keys), docs, np.concatenate(get("marks", np.uint8)))
+        replies = [codes[a:b].tobytes() if codes[a:b].any() else None for a, b in zip(bounds[:-1], bounds[1:])]
+        out = table.select(["slice", "part", "bucket"]).append_column("kind", pa.array(np.full(len(table), kind, np.int32))).append_column("codes", pa.array(replies, pa.binary()))
+        return out.filter(out["codes"].is_valid())
 
     return packed.groupBy("bucket").applyInArrow(one_bucket, ANSWERS)
 
 
-def with_answers(docs: DataFrame, answers: DataFrame, how: str) -> DataFrame:
-    """Documents with all their answers as a list in column answers."""
-    found = answers.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "bucket", "codes")).alias("answers"))
-    return docs.join(found, "doc_id", how)
-
-
-def unpack(answers: pa.Array, kind: int, owner: np.ndarray, hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The answer to each item, given the items in the order in which pack had them."""
-    of = buckets_of(hashes, buckets)
-    order = np.argsort(of, kind="stable")
-    documents = len(answers)
-    places = of[order].astype(np.int64) * documents + owner[order]
-    codes = np.zeros(len(of), np.uint8)
-    inner = answers.flatten()
-    if not len(inner):
-        return codes
-    sizes = np.asarray(answers.value_lengths().fill_null(0))
-    row = np.repeat(np.arange(documents), sizes)
-    mine = np.flatnonzero(np.asarray(inner.field("kind")) == kind)
-    if not len(mine):
-        return codes
-    held = inner.field("codes").take(pa.array(mine))
-    bounds = np.frombuffer(held.buffers()[1], np.int32)[held.offset : held.offset + len(held) + 1].astype(np.int64)
-    lengths = np.diff(bounds)
-    begin = np.searchsorted(places, np.asarray(inner.field("bucket"))[mine].astype(np.int64) * documents + row[mine])
-    to = np.repeat(begin - (bounds[:-1] - bounds[0]), lengths) + np.arange(bounds[-1] - bounds[0])
-    codes[order[to]] = np.frombuffer(held.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-    return codes
-
-
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order that puts equal keys together, the start of each group there, and the group of each place."""
     order = np.argsort(keys, kind="stable")
     turn = np.ones(len(keys), bool)
     turn[1:] = keys[order[1:]] != keys[order[:-1]]
     return order, np.flatnonzero(turn), np.cumsum(turn) - 1
-
-
-Batches = Iterator[pa.RecordBatch]

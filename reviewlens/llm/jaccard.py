@@ -6,15 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from reviewlens.llm import exchange
-from reviewlens.llm.exchange import Batches
+from reviewlens.llm.exchange import Batches, Corpus, Part, answered, groups
 from reviewlens.llm.texts import LOWER_CODES, Slice, joined, slices, window_hashes
 from reviewlens.operators.graph import connected_components
 from reviewlens.session import written
 
 SETS = "doc_id long, n_shingles long, high long, low long"
-PREFIXES = "doc_id long, n long, shingles array<long>, single array<long>, extended array<long>"
+PREFIXES = "doc_id long, n long, shingles array<long>, parity array<long>, single array<long>, extended array<long>"
 SUBSET = 2
+BINS = 512
 
 
 def shingle_hashes(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     same doc_id the one with the largest set counts.
     """
     docs = docs.select("doc_id", "text")
-    buckets = exchange.bucket_count(docs)
+    corpus = Corpus(docs, LOWER_CODES)
 
     def digests(batches: Batches) -> Batches:
         for batch in batches:
@@ -82,56 +82,46 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     equal = ["n_shingles", "high", "low"]
     first = sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
 
-    def items(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = np.asarray(batch["doc_id"])
-            for part in slices(batch["text"], LOWER_CODES):
-                values, bounds = shingle_sets(part, width)
-                if len(values):
-                    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                    yield exchange.pack(ids[part.rows], owner, values, values.astype(np.uint32), np.zeros(len(values), np.uint8), buckets)
+    def items(part: Part) -> tuple[np.ndarray, ...]:
+        values, bounds = shingle_sets(part.texts, width)
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        return owner, values, values.astype(np.uint32), np.zeros(len(values), np.uint8)
 
     def frequency(keys: np.ndarray, _: np.ndarray, __: np.ndarray) -> np.ndarray:
         """0 for a shingle of one document, else a class that rises with the number of documents."""
-        order, starts, group = exchange.groups(keys)
+        order, starts, group = groups(keys)
         sizes = np.diff(np.append(starts, len(keys)))
         codes = np.empty(len(keys), np.uint8)
         codes[order] = np.ceil(4 * np.log2(sizes)).astype(np.uint8)[group]
         return codes
 
-    frequencies = exchange.answered(docs.mapInArrow(items, exchange.PACKED), np.uint32, 0, frequency)
-
-    def prefixes(batches: Batches) -> Batches:
-        """The set and its first shingles that others have too: enough to share one, and to share SUBSET."""
-        for batch in batches:
-            for part in slices(batch["text"], LOWER_CODES):
-                values, bounds = shingle_sets(part, width)
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                codes = exchange.unpack(batch["answers"][part.rows], 0, owner, values, buckets)
-                rows = []
-                for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    own, code, n = values[low:high], codes[low:high], int(high - low)
-                    spare = n - -(-percent * n // 100)
-                    if np.count_nonzero(code == 0) > spare:
-                        continue
-                    order = np.lexsort((own, code))[: spare + SUBSET]
-                    shared = order[code[order] > 0]
-                    extended = own[shared]
-                    rows.append((i, n, own, extended[: max(0, spare + 1 - (len(order) - len(shared)))], extended))
-                if rows:
-                    index, n, own, single, extended = zip(*rows)
-                    pile = lambda x: lists(np.concatenate(x), np.append(0, np.cumsum([len(y) for y in x])))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"][part.rows].take(pa.array(index)), pa.array(n, pa.int64()), pile(own), pile(single), pile(extended)],
-                        names=["doc_id", "n", "shingles", "single", "extended"],
-                    )
-
-    ones = docs.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    held = written(exchange.with_answers(ones, frequencies, "inner").mapInArrow(prefixes, PREFIXES).dropDuplicates(["doc_id"]), "shingle-prefixes")
+    frequencies = written(answered(corpus.ask(items), np.uint32, 0, frequency), "shingle-frequencies")
+
+    def prefixes(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """Sets and their first shingles that others have too: enough to share one, and to share SUBSET."""
+        rows, seen = [], set()
+        for part in corpus.parts(texts, answers):
+            values, bounds = shingle_sets(part.texts, width)
+            codes = corpus.find(part, 0, values)
+            for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+                own, code, n = values[low:high], codes[low:high], int(high - low)
+                spare = n - -(-percent * n // 100)
+                if not n or np.count_nonzero(code == 0) > spare or (same := own.tobytes()) in seen:
+                    continue
+                seen.add(same)  # of equal sets, the slice's smallest doc_id stands for all
+                order = np.lexsort((own, code))[: spare + SUBSET]
+                shared = own[order[code[order] > 0]]
+                odd = np.bincount((own % np.uint64(BINS)).astype(np.int64), minlength=BINS) & 1
+                rows.append((int(part.ids[i]), n, own, np.packbits(odd.astype(bool)).view(np.int64), shared[: max(0, spare + 1 - (len(order) - len(shared)))], shared))
+        ids, sizes, *arrays = zip(*rows) if rows else [()] * 6
+        pile = lambda x: lists(np.concatenate([np.zeros(0, np.int64), *(y.astype(np.int64) for y in x)]), np.append(0, np.cumsum([len(y) for y in x])))
+        return pa.table([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *map(pile, arrays)], names=["doc_id", "n", "shingles", "parity", "single", "extended"])
+
+    ones = first.select(F.col("first_id").alias("doc_id"))
+    held = written(corpus.apply(prefixes, PREFIXES, frequencies).join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-prefixes")
     entries = written(signatures(held, dividing_size(held), percent), "shingle-lists")
-    links = linked(entries, held, percent)
-    groups = connected_components(links).withColumnsRenamed({"node": "first_id", "component": "group_id"})
-    member = first.join(groups, "first_id", "left").select(*equal, F.coalesce("group_id", "first_id").alias("component_id"))
+    found = grouped(entries, held, percent)
+    member = first.join(found, "first_id", "left").select(*equal, F.coalesce("group_id", "first_id").alias("component_id"))
     return sets.join(member, equal, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -157,46 +147,51 @@ def dividing_size(held: DataFrame) -> int:
 
 
 def signatures(held: DataFrame, divide: int, percent: int) -> DataFrame:
-    """A row for each list that a document is in: list key, doc_id and set size.
+    """A row for each list that a document is in: list key, doc_id, set size and parity.
 
     A large set can be similar to a small one, so those just above the divide
     are looked up in both ways.
     """
     pairs = F.expr("flatten(transform(extended, (x, i) -> transform(slice(extended, i + 2, size(extended)), y -> xxhash64(least(x, y), greatest(x, y)))))")
-    small = held.where(F.col("n") * percent <= 100 * divide).select(F.explode(pairs).alias("key"), "doc_id", "n")
-    large = held.where(F.col("n") > divide).select(F.explode("single").alias("key"), "doc_id", "n")
+    small = held.where(F.col("n") * percent <= 100 * divide).select(F.explode(pairs).alias("key"), "doc_id", "n", "parity")
+    large = held.where(F.col("n") > divide).select(F.explode("single").alias("key"), "doc_id", "n", "parity")
     return small.unionByName(large)
 
 
-def linked(entries: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect every group of similar sets.
+def grouped(entries: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """The group (first_id, group_id) of every document of held.
 
-    In each round the members of a list fall into parts by a hash of their id,
-    and the smallest of each part is compared with every member that is not in
-    its group yet.  Parts get smaller until each holds one member, so in the
-    end any two members are either in one group or compared.
+    At first the smallest member of a list stands for it, then the smallest of
+    each of eight parts.  Every member is compared with the most promising of
+    these, and what is similar becomes one group.  In the end all pairs of a
+    list that are still in two groups are compared.  How many shingles fall on
+    each remainder, odd or even, shows for most pairs that they differ in too
+    many, before their sets are fetched.
     """
-    spark, parts = entries.sparkSession, 1
-    entries = entries.withColumn("group_id", F.col("doc_id"))
-    links = spark.createDataFrame([], "a long, b long")
-    while True:
+    members = held.select(F.col("doc_id").alias("first_id"), F.col("doc_id").alias("group_id"))
+    for parts in (1, 8, None):
+        entries = entries.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id")
         mixed = entries.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("key")
         entries = written(entries.join(mixed, "key", "left_semi"), "open-lists")
-        part = F.pmod(F.xxhash64("doc_id", F.lit(parts)), F.lit(parts)).alias("part")
-        chosen = entries.groupBy("key", part).agg(F.min_by(F.struct("doc_id", "n", "group_id"), "doc_id").alias("c"), F.count_distinct("doc_id").alias("members"))
-        if entries.isEmpty():
-            return links
-        compared = chosen.select("key", F.col("c.doc_id").alias("a"), F.col("c.n").alias("n_a"), F.col("c.group_id").alias("group_a")).join(entries, "key")
-        compared = compared.where((F.col("group_a") != F.col("group_id")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
-        pairs = compared.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        chosen = entries.select("key", F.struct("doc_id", "n", "group_id", "parity").alias("c"))
+        if parts:
+            part = F.pmod(F.xxhash64(F.col("c.doc_id"), F.lit(parts)), F.lit(parts))
+            chosen = chosen.groupBy("key", part.alias("part")).agg(F.min_by("c", F.col("c.doc_id")).alias("c"))
+        compared = chosen.select("key", F.col("c.doc_id").alias("a"), F.col("c.n").alias("n_a"), F.col("c.group_id").alias("group_a"), F.col("c.parity").alias("parity_a")).join(entries, "key")
+        differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(BINS // 64))
+        both = F.col("n") + F.col("n_a")
+        close = (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & ((both - differ) * (100 + percent) >= 2 * percent * both)
+        compared = compared.where((F.col("group_a") != F.col("group_id")) & close)
+        if parts:
+            best = F.min_by(F.struct("a", "group_a", "group_id"), F.struct(differ, "a")).alias("best")
+            pairs = compared.groupBy(F.col("doc_id").alias("b")).agg(best).select("b", "best.*")
+        else:
+            pairs = compared.where("a < doc_id").select("a", F.col("doc_id").alias("b"), "group_a", "group_id").distinct()
         own = held.select("doc_id", "shingles")
         sides = pairs.join(own.toDF("a", "left"), "a").join(own.toDF("b", "right"), "b")
         shared = F.size(F.array_intersect("left", "right"))
-        found = sides.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
-        links = written(links.unionByName(found), "similar-sets")
-        last = chosen.where("members > 1").isEmpty()
-        if last:
-            return links
-        groups = connected_components(links).toDF("doc_id", "group_id")
-        entries = entries.drop("group_id").join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        parts *= 8
+        similar = sides.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared))
+        merged = connected_components(similar.select(F.col("group_a").alias("a"), F.col("group_id").alias("b"))).toDF("group_id", "component")
+        members = written(members.join(merged, "group_id", "left").select("first_id", F.coalesce("component", "group_id").alias("group_id")), "similar-groups")
+        entries = entries.drop("group_id")
+    return members

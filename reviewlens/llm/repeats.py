@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reviewlens.llm import exchange
-from reviewlens.llm.exchange import Batches
-from reviewlens.llm.texts import joined, slices
+from reviewlens.llm.exchange import Corpus, Part, answered, groups
+from reviewlens.llm.texts import joined
 from reviewlens.session import written
 
 HITS, REPEATS = 0, 1
@@ -29,80 +28,63 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts have no words.  Rows with the same doc_id count as one document.
     Other columns are not read.
     """
-    docs = docs.select("doc_id", "text")
-    half = window // 2
-    buckets = exchange.bucket_count(docs)
-
-    def probes(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = np.asarray(batch["doc_id"])
-            for part in slices(batch["text"]):
-                hashes, at, owner = part.windows(half)
-                if len(hashes):
-                    anchor = (at - part.first[owner]) % half == 0
-                    yield exchange.pack(ids[part.rows], owner, hashes, hashes.astype(np.uint32), anchor, buckets)
+    corpus, half = Corpus(docs), window // 2
+
+    def blocks(part: Part) -> tuple[np.ndarray, ...]:
+        hashes, at, owner = part.texts.windows(half)
+        return owner, hashes, hashes.astype(np.uint32), (at - part.texts.first[owner]) % half == 0
 
     def hit(keys: np.ndarray, ids: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-        order, starts, group = exchange.groups(keys)
+        order, starts, group = groups(keys)
         ids = ids[order]
         shared = (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)) & (np.maximum.reduceat(anchors[order], starts) > 0)
         codes = np.empty(len(keys), np.uint8)
         codes[order] = shared[group]
         return codes
 
-    hits = written(exchange.answered(docs.mapInArrow(probes, exchange.PACKED), np.uint32, HITS, hit), "anchor-hits")
+    hits = written(answered(corpus.ask(blocks), np.uint32, HITS, hit), "anchor-hits")
 
-    def extended(part, answers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def extended(part: Part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, first word and text of each full window with a hit inside."""
-        hashes, at, owner = part.windows(half)
-        codes = exchange.unpack(answers, HITS, owner, hashes, buckets)
-        hit_before = np.zeros(len(part.hashes) + 1, np.int64)
-        hit_before[at + 1] = codes
-        hit_before = np.cumsum(hit_before)
-        hashes, at, owner = part.windows(window)
-        near = hit_before[at + window - half + 1] > hit_before[at]
+        hashes, at, owner = part.texts.windows(half)
+        before = np.zeros(len(part.texts.hashes) + 1, np.int64)
+        before[at + 1] = corpus.find(part, HITS, hashes)
+        before = np.cumsum(before)
+        hashes, at, owner = part.texts.windows(window)
+        near = before[at + window - half + 1] > before[at]
         return hashes[near], at[near], owner[near]
 
-    def candidates(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = np.asarray(batch["doc_id"])
-            for part in slices(batch["text"]):
-                hashes, _, owner = extended(part, batch["answers"][part.rows])
-                if len(hashes):
-                    yield exchange.pack(ids[part.rows], owner, hashes, joined(hashes, hashes), np.zeros(len(hashes), np.uint8), buckets)
+    def candidates(part: Part) -> tuple[np.ndarray, ...]:
+        hashes, _, owner = extended(part)
+        return owner, hashes, joined(hashes, hashes), np.zeros(len(hashes), np.uint8)
 
     def repeat(keys: np.ndarray, ids: np.ndarray, _: np.ndarray) -> np.ndarray:
-        order, starts, group = exchange.groups(keys)
+        order, starts, group = groups(keys)
         codes = np.empty(len(keys), np.uint8)
         codes[order] = np.minimum.reduceat(ids[order], starts)[group] < ids[order]
         return codes
 
-    near = exchange.with_answers(docs, hits, "inner").mapInArrow(candidates, exchange.PACKED)
-    repeats = written(exchange.answered(near, np.uint64, REPEATS, repeat), "repeated-windows")
-
-    def kept(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                answers = batch["answers"][part.rows]
-                gone = np.zeros(len(part.hashes) + 1, np.int64)
-                if answers.null_count < len(answers):
-                    hashes, at, owner = extended(part, answers)
-                    at = at[exchange.unpack(answers, REPEATS, owner, hashes, buckets) > 0]
-                    gone[at] += 1
-                    gone[at + window] -= 1
-                gone = np.cumsum(gone)[:-1] > 0
-                removed = np.append(0, np.cumsum(gone))[part.first]
-                texts = []
-                for i in range(len(part.first) - 1):
-                    words = part.data[part.bounds[i] : part.bounds[i + 1]].tobytes().split()
-                    if removed[i + 1] > removed[i]:
-                        words = [words[k] for k in np.flatnonzero(~gone[part.first[i] : part.first[i + 1]])]
-                    texts.append(b" ".join(words))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part.rows], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(part.first)), pa.array(np.diff(removed))],
-                    names=["doc_id", "text", "n_words", "n_removed"],
-                )
-
-    # Only documents with a repeat need their hits again.
-    again = hits.join(repeats.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(repeats)
-    return exchange.with_answers(docs, again, "left").mapInArrow(kept, "doc_id long, text string, n_words long, n_removed long")
+    repeats = written(answered(corpus.ask(candidates, hits), np.uint64, REPEATS, repeat), "repeated-windows")
+
+    def kept(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        out = [pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]).empty_table()]
+        for part in corpus.parts(texts, answers):
+            own = part.texts
+            gone = np.zeros(len(own.hashes) + 1, np.int64)
+            if any(kind == REPEATS for kind, *_ in part.answers):
+                hashes, at, _ = extended(part)
+                at = at[corpus.find(part, REPEATS, hashes) > 0]
+                gone[at] += 1
+                gone[at + window] -= 1
+            gone = np.cumsum(gone)[:-1] > 0
+            removed = np.append(0, np.cumsum(gone))[own.first]
+            rest = []
+            for i in range(len(part.ids)):
+                words = own.data[own.bounds[i] : own.bounds[i + 1]].tobytes().split()
+                if removed[i + 1] > removed[i]:
+                    words = [words[k] for k in np.flatnonzero(~gone[own.first[i] : own.first[i + 1]])]
+                rest.append(b" ".join(words))
+            out.append(pa.table([pa.array(part.ids), pa.array(rest, pa.binary()).cast(pa.string()), pa.array(np.diff(own.first)), pa.array(np.diff(removed))], schema=out[0].schema))
+        return pa.concat_tables(out)
+
+    return corpus.apply(kept, "doc_id long, text string, n_words long, n_removed long", hits.unionByName(repeats))
