@@ -32,9 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Toxic and low-quality documents are thinned out to their share of tokens; none is repeated."""
+    """Toxic and low-quality documents are thinned out towards their share of tokens; none is repeated.
+
+    Documents that are clean more likely than not all stay.
+    """
     labels = queries.domains(queries.table(spark, tables_dir, "labels"))
-    return mixing.drawn(mixing.with_rates(docs, labels, queries.DOMAIN_TARGETS, most=1)).select(*docs.columns)
+    rated = mixing.with_rates(docs, labels, queries.DOMAIN_TARGETS, budget=1.0, most=1)
+    clean = F.coalesce(F.get("belief", F.lit(sorted(queries.DOMAIN_TARGETS).index("clean"))) > 0.5, F.lit(True))
+    return mixing.drawn(rated.withColumn("rate", F.when(clean, 1.0).otherwise(F.col("rate")))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def _validate(text):
         return (False, None, None, None, None, None, None)
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):  # not JSON, or nested too deeply to read
         return (False, None, None, None, None, None, None)
     if not isinstance(obj, dict):
         return (False, None, None, None, None, None, None)
@@ -63,8 +63,13 @@ def _validate(text):
     tags = obj.get("tags")
     if not isinstance(tags, list) or not all(isinstance(t, str) for t in tags):
         return (False, None, None, None, None, None, None)
-    return (True, obj["review_id"], obj["category"], obj["urgency"], obj["summary"],
-            list(tags), list(obj.keys()))
+    return (True, *(_sound(obj[k]) for k in ANALYSIS_FIELDS[:4]),
+            [_sound(t) for t in tags], [_sound(k) for k in obj])
+
+
+def _sound(text: str) -> str:
+    """The text with half a surrogate pair, which UTF-8 cannot hold, shown as U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _validate_batch(content: pd.Series) -> pd.DataFrame:

@@ -61,7 +61,7 @@ def coerce_number(c: str | Column, default: float) -> Column:
 
 
 def is_whole(x: Column) -> Column:
-    return x == F.floor(x)
+    return x == F.rint(x)
 
 
 def trim_ws(c: str | Column) -> Column:

@@ -60,3 +60,10 @@ def test_require_columns_names_missing(spark):
     assert "review_text" in str(err.value) and "rating" in str(err.value)
     full = _df(spark, [(1, "a", "t", "1", "0")])
     assert require_columns(full) is full
+
+
+def test_whole_numbers_beyond_long(spark):
+    from reviewlens.functions.text import is_whole
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1e19,), (2.0,), (2.5,), (-3.0,)], "x double")
+    assert [r[0] for r in df.select(is_whole(F.col("x"))).collect()] == [True, True, False, True]

@@ -1,6 +1,6 @@
 import pytest
 
-from reviewlens.functions.replies import _validate, strip_code_fences
+from reviewlens.functions.replies import _validate, parse_replies, strip_code_fences
 
 GOOD = '{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": ["a"]}'
 EMPTY_TAGS = '{"review_id": "r1", "category": "bug", "urgency": "high", "summary": "s", "tags": []}'
@@ -83,3 +83,12 @@ def test_parse_udf_runs_in_spark(spark):
     df = spark.createDataFrame([(GOOD,), ("nope",), (None,)], "c string")
     got = df.select(parse_reply(F.col("c")).alias("p")).select("p.valid", "p.echoed_id").collect()
     assert [tuple(r) for r in got] == [(True, "r1"), (False, None), (False, None)]
+
+
+def test_half_emoji_and_deep_nesting_give_one_row_each(spark):
+    half = "\\ud83d"  # made-up replies: half of an emoji in every field, and brackets without end
+    reply = f'{{"review_id": "a{half}", "category": "bug{half}", "urgency": "low", "summary": "{half}", "tags": ["{half}x"], "more{half}": 1}}'
+    df = spark.createDataFrame([(reply,), ("[" * 200_000,)], "c string")
+    good, deep = [r.p for r in parse_replies(df, "c").collect()]
+    assert good.valid and good.echoed_id == "a\ufffd" and good.tags == ["\ufffdx"] and good["keys"][-1] == "more\ufffd"
+    assert not deep.valid

@@ -1,7 +1,8 @@
 import itertools
 import re
 
-from reviewlens.operators.similarity import connected_components, near_duplicate_pairs
+from reviewlens.operators.graph import connected_components
+from reviewlens.operators.similarity import near_duplicate_pairs
 
 
 def _shingles(text):
@@ -36,8 +37,8 @@ def test_near_duplicates_match_brute_force(spark):
 
 def test_connected_components(spark):
     edges = [("b", "a"), ("c", "b"), ("e", "d"), ("f", "f2"), ("f2", "e")]
-    df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.v: r.label for r in connected_components(df).collect()}
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d", "f2": "d"}
 
 
