@@ -1,10 +1,11 @@
 """Keyword rules from the ``lexicon_terms`` table, compiled to column
 expressions.
 
-The lexicon is a small reference table (tens of rows) that does not grow
-with the review feed.  It is read once on the driver, checked against a size
-bound, and turned into Java regular expressions that Spark evaluates inside
-whole-stage code generation: no join, no Python per row.
+The lexicon is a reference table that does not grow with the review feed.  It
+is read once on the driver and turned into one regular expression for each
+category, one for urgent terms and one for tags, however many terms there are.
+Terms that begin alike share that beginning in the expression, so the time for
+a text hardly depends on their number.
 
 A term matches when it occurs in the lower-cased text with no letter of any
 script directly before or after it (``ad`` does not match ``add`` or
@@ -13,17 +14,15 @@ script directly before or after it (``ad`` does not match ``add`` or
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col_
 
-# A lexicon bigger than this is not a reference table any more and would make
-# the compiled expressions unreasonably large.
-MAX_LEXICON_TERMS = 5000
-
 # Rule categories in priority order, and the fallback when no term matches.
 CATEGORIES = ["bug", "payment", "ads", "performance", "feature_request",
               "praise", "complaint", "other"]
@@ -38,25 +37,23 @@ CATEGORY_PRECEDENCE = {c: i + 1 for i, c in enumerate(CATEGORIES[:-1])}
 _REGEX_META = set("\\.[]{}()*+?^$|-&~#<>=!:,/\"'")
 
 
-def java_quote(term: str) -> str:
-    """Escape a literal term for a Java regular expression."""
-    return "".join("\\" + ch if ch in _REGEX_META else ch for ch in term)
+def any_of(terms: list[str], at: int = 0) -> str:
+    """Pattern of the terms from position ``at``, longest match first."""
+    longer = sorted(t for t in set(terms) if len(t) > at)
+    branches = []
+    for ch, group in groupby(longer, key=lambda t: t[at]):
+        branches.append(("\\" + ch if ch in _REGEX_META else ch) + any_of(list(group), at + 1))
+    if not branches:
+        return ""
+    ends_here = any(len(t) == at for t in terms)
+    if len(branches) == 1 and not ends_here:
+        return branches[0]
+    return "(?:" + "|".join(branches) + ")" + ("?" if ends_here else "")
 
 
-def bounded(alternatives: list[str]) -> str:
+def bounded(terms: list[str]) -> str:
     """Pattern matching any of the terms with no letter on either side."""
-    body = "|".join(java_quote(t) for t in sorted(alternatives, key=lambda t: (-len(t), t)))
-    return r"(?<!\p{L})(?:" + body + r")(?!\p{L})"
-
-
-def contains_any(low: Column, terms: list[str]) -> Column:
-    """Cheap substring pre-check: the bounded regular expression only runs
-    on texts that contain one of the terms at all."""
-    cond = None
-    for t in terms:
-        c = F.instr(low, t) > 0
-        cond = c if cond is None else cond | c
-    return cond if cond is not None else F.lit(False)
+    return r"(?<!\p{L})(?:" + any_of(terms) + r")(?!\p{L})"
 
 
 @dataclass(frozen=True)
@@ -71,9 +68,6 @@ class Lexicon:
     """Compiled keyword rules."""
 
     def __init__(self, terms: list[Term]):
-        if len(terms) > MAX_LEXICON_TERMS:
-            raise ValueError(f"lexicon has {len(terms)} terms; at most "
-                             f"{MAX_LEXICON_TERMS} are supported")
         self.terms = terms
         # A category term is matched by its precedence; a term missing its
         # category or precedence takes it from the fixed priority order.
@@ -102,7 +96,7 @@ class Lexicon:
     def from_table(cls, lexicon_terms: DataFrame) -> "Lexicon":
         rows = (lexicon_terms.select("term", "category", "signal", "precedence")
                 .where(F.col("term").isNotNull() & (F.length("term") > 0))
-                .limit(MAX_LEXICON_TERMS + 1).collect())
+                .distinct().collect())
         return cls([Term(r["term"].lower(), r["category"], r["signal"], r["precedence"])
                     for r in rows])
 
@@ -121,8 +115,7 @@ class Lexicon:
         low = self._low(text, lowered)
         expr = None
         for prec, cat in self.category_order:
-            cond = contains_any(low, self.category_terms[prec]) & low.rlike(
-                bounded(self.category_terms[prec]))
+            cond = low.rlike(bounded(self.category_terms[prec]))
             expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
         if expr is None:
             return F.lit(DEFAULT_CATEGORY)
@@ -132,8 +125,7 @@ class Lexicon:
         if not self.high_terms:
             return F.lit(False)
         low = self._low(text, lowered)
-        return F.coalesce(contains_any(low, self.high_terms)
-                          & low.rlike(bounded(self.high_terms)), F.lit(False))
+        return F.coalesce(low.rlike(bounded(self.high_terms)), F.lit(False))
 
     def urgency(self, text: str | Column, category: Column, lowered: bool = False) -> Column:
         """'high' on an urgent term, 'medium' for problem categories, else 'low'."""
@@ -145,19 +137,24 @@ class Lexicon:
         """Matching category terms as tags, in order of first occurrence
         (longer term first on a tie), without repeats or generic tags, at
         most five; an empty array when nothing matches."""
-        low = F.coalesce(self._low(text, lowered), F.lit(""))
-        hits = [
-            F.struct(
-                F.when(F.instr(low, t) > 0, F.regexp_instr(low, F.lit(bounded([t])))
-                       ).otherwise(F.lit(0)).alias("pos"),
-                F.lit(-len(t)).alias("neg_len"),
-                F.lit(t.replace(" ", "_")).alias("tag"),
-            )
-            for t in self.tag_terms
-        ]
-        if not hits:
+        if not self.tag_terms:
             return F.array().cast("array<string>")
-        found = F.array_sort(F.filter(F.array(*hits), lambda h: h["pos"] > 0))
-        tags = F.array_distinct(F.transform(found, lambda h: h["tag"]))
-        tags = F.filter(tags, lambda t: ~t.isin(GENERIC_TAGS))
-        return F.slice(tags, 1, MAX_TAGS)
+        low = F.coalesce(self._low(text, lowered), F.lit(""))
+        # The longest term at each position; it is only looked at, not consumed,
+        # so terms may overlap.
+        longest = F.regexp_extract_all(
+            low, F.lit(r"(?<!\p{L})(?=(" + any_of(self.tag_terms) + r")(?!\p{L}))"), F.lit(1))
+        known = set(self.tag_terms)
+        within = {t: begun for t in self.tag_terms if len(begun := _begun_by(t, known)) > 1}
+        if within:
+            table = F.from_json(F.lit(json.dumps(within)), "map<string,array<string>>")
+            longest = F.flatten(F.transform(longest, lambda t: F.coalesce(F.try_element_at(table, t), F.array(t))))
+        tags = F.array_distinct(F.transform(longest, lambda t: F.replace(t, F.lit(" "), F.lit("_"))))
+        return F.slice(F.filter(tags, lambda t: ~t.isin(GENERIC_TAGS)), 1, MAX_TAGS)
+
+
+def _begun_by(term: str, known: set[str]) -> list[str]:
+    """The term and the known terms that it begins with, each ending at a
+    non-letter; longest first."""
+    return [term[:end] for end in range(len(term), 0, -1)
+            if term[:end] in known and not term[end:end + 1].isalpha()]

@@ -49,3 +49,15 @@ def test_first_sentence(spark):
              "v1.2.3 broke it": "v1.2.3 broke it", "Done.\nMore": "Done."}
     for text, want in cases.items():
         assert _one(spark, text, first_sentence) == want, text
+
+
+def test_lexicon_of_any_size(spark):
+    terms = [Term(f"word{i:05d} x", "bug", "category", 1) for i in range(10_000)]
+    lexicon = Lexicon(terms + [Term("word00001", "ads", "category", 3)])
+    assert _one(spark, "Word00001 x; word09999 x!", lexicon.tags) == ["word00001_x", "word00001", "word09999_x"]
+    assert _one(spark, "word00001, xword00002 x", lexicon.category) == "ads"
+
+
+def test_tags_may_overlap(spark):
+    lexicon = Lexicon([Term(t, "bug", "category", 1) for t in ("black screen", "screen", "screen-time", "c++", "black")])
+    assert _one(spark, "black screen-time in c++", lexicon.tags) == ["black_screen", "black", "screen-time", "screen", "c++"]
