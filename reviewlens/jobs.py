@@ -427,7 +427,7 @@ def audit_sample_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned review's topic cluster, with the cluster's top terms."""
     res = sampling.review_topic_clusters(_clean(_t(spark, tables_dir), ["review_id"]))
-    return res.assignments.join(F.broadcast(res.topics), "cluster").select(
+    return res.assignments.join(res.topics, "cluster").select(
         "ingest_seq", "review_id", "cluster", "top_terms")
 
 

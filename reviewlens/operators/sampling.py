@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (CountVectorizer, IDF, Normalizer, RegexTokenizer,
-                                StopWordsRemover)
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
+
 
 def audit_sample_per_category(ruled: DataFrame, per_category: int = 20,
                               seed: int = 7) -> DataFrame:
@@ -35,33 +36,34 @@ class TopicModel:
     topics: DataFrame
 
 
-def review_topic_clusters(clean: DataFrame, k: int = 12, vocab_size: int = 4096,
+def review_topic_clusters(clean: DataFrame, k: int = 12, features: int = 1 << 14,
                           top_terms: int = 8, seed: int = 11) -> TopicModel:
     """Cluster cleaned review texts by TF-IDF with k-means.
 
-    The vocabulary and the cluster centres are model parameters (bounded by
-    ``vocab_size`` x k); the per-review work is distributed.  Returns each
-    review's cluster and, per cluster, its size and most weighted terms."""
+    Every word counts: words are hashed into ``features`` positions, so the
+    model keeps its size however many words there are.  Returns each review's
+    cluster and, per cluster, its size and most telling terms: those with the
+    most reviews in it, weighted by their rarity in all reviews."""
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="review_text", outputCol="_w", pattern=r"[^\p{L}]+",
                        toLowercase=True, minTokenLength=3),
-        StopWordsRemover(inputCol="_w", outputCol="_t"),
-        CountVectorizer(inputCol="_t", outputCol="_tf", vocabSize=vocab_size, minDF=3.0),
+        StopWordsRemover(inputCol="_w", outputCol="terms"),
+        HashingTF(inputCol="terms", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="_idf"),
         Normalizer(inputCol="_idf", outputCol="features"),
         KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster"),
     ])
-    docs = clean.select("ingest_seq", "review_id", "review_text")
+    docs = written(clean.select("ingest_seq", "review_id", "review_text"), "topic-texts")
     model = pipe.fit(docs)
-    assigned = model.transform(docs).select("ingest_seq", "review_id",
-                                            F.col("cluster").cast("int").alias("cluster"))
-    vocab = model.stages[2].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    spark = clean.sparkSession
-    rows = []
-    for i, c in enumerate(centers):
-        order = sorted(range(len(c)), key=lambda j: -c[j])[:top_terms]
-        rows.append((i, [vocab[j] for j in order if c[j] > 0]))
-    terms = spark.createDataFrame(rows, "cluster int, top_terms array<string>")
+    assigned = written(model.transform(docs).select("ingest_seq", "review_id", "cluster", "terms"), "topics")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("reviews"))
-    return TopicModel(model, assigned, sizes.join(terms, "cluster"))
+    counts = (assigned.select("cluster", F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("n")))
+    everywhere = F.sum("n").over(Window.partitionBy("term"))
+    weighed = counts.withColumn("weight", F.col("n") * F.log(F.lit(docs.count() + 1) / everywhere))
+    best = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    terms = (weighed.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= top_terms)
+             .groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("_n", "term"))).alias("t"))
+             .select("cluster", F.col("t.term").alias("top_terms")))
+    topics = sizes.join(terms, "cluster", "left").withColumn("top_terms", F.coalesce("top_terms", F.array().cast("array<string>")))
+    return TopicModel(model, assigned.drop("terms"), topics)

@@ -8,6 +8,7 @@ them, and a lost executor re-reads files instead of recomputing lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.lexicon import Lexicon
 from ..functions.scoring import coerce_rating, coerce_votes, priority_score
 from ..operators import reports
-from ..operators.cleaning import cleaning_counts, load_clean_reviews, require_columns
+from ..operators.annotate import batch_annotate
+from ..operators.cleaning import cleaning_counts, load_clean_reviews, project_payload, require_columns
 from ..operators.replies import analysis_or_fallback, current_analyses
 from ..operators.rules import SCORED_COLUMNS, rule_label
 from ..sources.csv import write_results_csv, write_top_urgent_csv
@@ -112,6 +114,17 @@ def run_triage(raw: DataFrame, replies: DataFrame, out_dir: str,
     return _finish_run(triage(raw, replies), raw, out_dir, True, write_csv)
 
 
+def label_and_triage(raw: DataFrame, client_factory: Callable[[], Callable[[str], dict]], run_id: int,
+                     store_path: str, out_dir: str, **labelling) -> RunResult:
+    """From a feed to scored results with a model: label every cleaned review,
+    keep the replies in ``store_path``, then do what ``run_triage`` does.
+
+    Call again with the same ``run_id`` and ``store_path`` after a stop.
+    ``labelling`` is passed to ``batch_annotate``."""
+    payload = project_payload(load_clean_reviews(raw))
+    return run_triage(raw, batch_annotate(payload, client_factory, run_id, store_path, **labelling), out_dir)
+
+
 def run_rule_triage(raw: DataFrame, lexicon: Lexicon, out_dir: str,
                     write_csv: bool = False) -> RunResult:
     """The whole offline run with keyword rules; calls no external service."""

@@ -72,9 +72,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, *by: str) -> DataFrame:
     """The rows of df, computed once and read back from a table in the shared folder.
 
+    A folder of its own holds the rows of each value of the columns ``by``.
+
     Later steps read the table instead of computing df again, also after an
     executor is lost.  Shuffle files of the finished job are freed at once.
     """
@@ -83,7 +85,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(free, None)
     spark.conf.set(free, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
     finally:
         spark.conf.unset(free) if before is None else spark.conf.set(free, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds anything, on any storage Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
