@@ -384,23 +384,25 @@ def model_vs_human_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.model_vs_human_agreement(labels.gold_label_consensus(t.review_labels), _triage(t))
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return session.scratch_path(spark, name)
+def train_category_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Category predicted by a classifier trained on human labels.
 
-
-def train_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category predicted by a classifier trained on human labels."""
+    The trained model is saved to ``model_path``, by default a new folder
+    under the checkpoint root."""
     t = _t(spark, tables_dir)
-    res = models.train_category_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "category-model"))
+    res = models.train_category_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), model_path or session.scratch_path(spark, "category-model"))
     logging.getLogger(__name__).info("category classifier: held-out accuracy %s on %d examples",
                                      res.holdout_accuracy, res.holdout_examples)
     return res.predictions
 
 
-def train_urgency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Urgency predicted by a classifier trained on human labels."""
+def train_urgency_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Urgency predicted by a classifier trained on human labels.
+
+    The trained model is saved to ``model_path``, by default a new folder
+    under the checkpoint root."""
     t = _t(spark, tables_dir)
-    res = models.train_urgency_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), _model_path(spark, "urgency-model"))
+    res = models.train_urgency_classifier(_clean(t, PAYLOAD), t.review_labels, _lexicon(t), model_path or session.scratch_path(spark, "urgency-model"))
     logging.getLogger(__name__).info(
         "urgency classifier: held-out accuracy %s, high recall %s on %d examples",
         res.holdout_accuracy, res.high_recall, res.holdout_examples)

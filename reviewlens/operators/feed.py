@@ -104,6 +104,10 @@ def normalize_text(texts: pd.Series) -> pd.Series:
     return texts.map(_norm_text)
 
 
+# Keeps filters on the result from being moved below the step that leaves one row per text.
+normalize_text = normalize_text.asNondeterministic()
+
+
 def normalized_duplicate_texts(raw: DataFrame) -> DataFrame:
     """Norms shared by two or more different exact texts.
 
