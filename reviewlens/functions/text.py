@@ -104,3 +104,8 @@ def iso_utc_hour(c: str | Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in (fractional) hours."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def text_key(c: str = "review_text"):
+    """Columns h1 and h2: a 128-bit hash that stands for a text where only equality counts."""
+    return [F.xxhash64(c).alias("h1"), F.xxhash64(F.lit(1), c).alias("h2")]

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from .cleaning import CLEAN_REVIEWS_SQL, DROP_MISSING_TEXT_SQL
 from .rules import CLASSIFY_CATEGORY_SQL
 from ..functions.text import (hours_between, is_missing, is_whole, iso_utc_day,
-                              iso_utc_timestamp, parse_number, trim_ws)
+                              iso_utc_timestamp, parse_number, text_key, trim_ws)
+from ..session import written
 
 # Author names that stand for "no name".
 ANONYMOUS_AUTHORS = ["N/A"]
@@ -75,18 +76,24 @@ def language_coverage(clean_with_category: DataFrame) -> DataFrame:
 
 def duplicate_text_report(raw: DataFrame) -> DataFrame:
     """Every exact text on two or more feed rows, with distinct ids,
-    authors and apps, and its first row."""
-    rows = raw.where(~is_missing("review_text"))
-    agg = rows.groupBy("review_text").agg(
+    authors and apps, and its first row.
+
+    Texts are counted by their hash; the text itself is fetched from its
+    first row, by that row's position, so a very common text is no hot key."""
+    rows = raw.where(~is_missing("review_text")).select(
+        "ingest_seq", "review_id", "author_name", "app_id", *text_key())
+    copied = rows.groupBy("h1", "h2").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("review_id").alias("review_ids"),
         F.count_distinct(F.when(_author_ok(), F.col("author_name"))).alias("authors"),
         F.count_distinct("app_id").alias("apps"),
-        F.min_by(F.struct("ingest_seq", "review_id"), F.col("ingest_seq")).alias("first"))
-    return agg.where(F.col("rows") >= 2).select(
-        "review_text", "rows", "review_ids", "authors", "apps",
-        F.col("first.ingest_seq").alias("first_ingest_seq"),
-        F.col("first.review_id").alias("first_review_id"))
+        F.min("ingest_seq").alias("first_ingest_seq")).where(F.col("rows") >= 2)
+    firsts = raw.select("review_text", F.col("ingest_seq").alias("first_ingest_seq"),
+                        F.col("review_id").alias("first_review_id"), *text_key())
+    key = ["h1", "h2", "first_ingest_seq"]
+    return copied.join(firsts, key).dropDuplicates(key).select(
+        "review_text", "rows", "review_ids", "authors", "apps", "first_ingest_seq",
+        "first_review_id")
 
 
 _WS_RUN = re.compile(r"\s+")
@@ -123,27 +130,32 @@ def normalized_duplicate_texts(raw: DataFrame) -> DataFrame:
 
 
 def _copied_texts(raw: DataFrame) -> DataFrame:
-    """Texts that appear under two or more review ids."""
-    return (raw.where(~is_missing("review_text")).groupBy("review_text")
-            .agg(F.min("review_id").alias("lo"), F.max("review_id").alias("hi"))
-            .where(F.col("lo") != F.col("hi")).select("review_text"))
+    """Hashes of the texts that appear under two or more review ids."""
+    return (raw.where(~is_missing("review_text")).select("review_id", *text_key())
+            .groupBy("h1", "h2").agg(F.min("review_id").alias("lo"), F.max("review_id").alias("hi"))
+            .where(F.col("lo") != F.col("hi")).select("h1", "h2"))
 
 
 def prolific_authors(raw: DataFrame, k: int = 100) -> DataFrame:
     """The k author names with the most distinct reviews (ties by name),
-    with their apps and rows whose text is copied under another id."""
-    named = raw.where(_author_ok())
-    copied = _copied_texts(raw).withColumn("copied", F.lit(1))
-    j = named.select("author_name", "review_id", "app_id", "review_text").join(
-        copied, "review_text", "left")
-    per_author = j.groupBy("author_name").agg(
-        F.count_distinct("review_id").alias("reviews"),
-        F.count_distinct("app_id").alias("apps"),
-        F.count(F.col("copied")).alias("copied"))
+    with their apps and rows whose text is copied under another id.
+
+    The k authors are chosen first.  Only their rows are then looked up among
+    the copied texts, as one count for each author and text, so no text brings
+    more than k rows to that join."""
     order = [F.col("reviews").desc(), F.col("author_name").asc()]
-    top = per_author.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "author_name", "reviews", "apps", "copied")
+    per_author = raw.where(_author_ok()).groupBy("author_name").agg(
+        F.count_distinct("review_id").alias("reviews"),
+        F.count_distinct("app_id").alias("apps"))
+    top = written(per_author.orderBy(*order).limit(k), "prolific-authors")
+    posted = (raw.where(~is_missing("review_text")).select("author_name", *text_key())
+              .join(F.broadcast(top.select("author_name")), "author_name")  # k rows
+              .groupBy("author_name", "h1", "h2").agg(F.count(F.lit(1)).alias("n")))
+    copied = posted.join(_copied_texts(raw), ["h1", "h2"]).groupBy("author_name").agg(
+        F.sum("n").alias("copied"))
+    return top.join(copied, "author_name", "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "author_name", "reviews", "apps", F.coalesce("copied", F.lit(0)).cast("bigint").alias("copied"))
 
 
 def distinct_authors_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

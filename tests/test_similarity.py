@@ -18,7 +18,8 @@ def test_near_duplicates_match_brute_force(spark):
     texts = [base, base + " please fix", base.replace("shop", "store"), "short text",
              "totally different words about ads and battery drain all day long", base + "!",
              "the game crashes every time I open the shop after the update",
-             "ads ads ads ads ads ads ads"]
+             "ads ads ads ads ads ads ads", base.upper(), base.replace("shop", "store") + "!!",
+             base.replace("shop", "Store") + "?"]
     rows = [(i + 1, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "ingest_seq long, review_text string")
     got = {(r.a_seq, r.b_seq): r.jaccard for r in near_duplicate_pairs(df).collect()}
