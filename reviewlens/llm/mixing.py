@@ -15,6 +15,7 @@ from reviewlens.llm.texts import LOWER_CODES, slices
 from reviewlens.session import written
 
 NEW = ["n_tokens", "belief", "rate"]
+TEXTS_AT_ONCE = 128
 
 
 @dataclass
@@ -30,18 +31,22 @@ class Classifier:
         """shares: of each label outside the sample, which need not have them."""
         lexicon, places = Lexicon.learn(texts, 50_000, share=0.001)
         sizes = np.array([len(p) for p in places])
-        flat, owner = np.concatenate([np.zeros(0, np.int64), *places]), np.repeat(np.arange(len(places)), sizes)
-        each = 1 / np.maximum(sizes, 1)
         p = {"weights": np.zeros((len(lexicon.hashes) + 1, len(shares))), "bias": np.zeros(len(shares))}
         truth = np.eye(len(shares))[labels]
         importance = (1 / np.maximum(1, np.bincount(labels, minlength=len(shares))))[labels] / len(shares)
+        # Texts take turns, so that memory holds the weights of a few at a time.
+        parts = [(slice(i, i + TEXTS_AT_ONCE), np.concatenate(places[i : i + TEXTS_AT_ONCE]).astype(np.int32)) for i in range(0, len(places), TEXTS_AT_ONCE)]
+        del places
         adam = Adam(p, 0.3)
         for _ in range(rounds):
-            belief = softmax(means(p["weights"][flat], sizes) + p["bias"])
-            slope = (belief - truth) * importance[:, None]
-            spread = (slope * each[:, None])[owner]
-            weights = np.stack([np.bincount(flat, spread[:, k], len(p["weights"])) for k in range(len(shares))], axis=1)
-            adam.step({"weights": weights + 1e-7 * p["weights"], "bias": slope.sum(0)})
+            change = {"weights": 1e-7 * p["weights"], "bias": np.zeros(len(shares))}
+            for own, flat in parts:
+                slope = (softmax(means(p["weights"][flat], sizes[own]) + p["bias"]) - truth[own]) * importance[own, None]
+                spread = np.repeat(slope / np.maximum(sizes[own], 1)[:, None], sizes[own], axis=0)
+                for k in range(len(shares)):
+                    change["weights"][:, k] += np.bincount(flat, spread[:, k], len(p["weights"]))
+                change["bias"] += slope.sum(0)
+            adam.step(change)
         return cls(lexicon, p["weights"].astype(np.float32), p["bias"] + np.log(np.maximum(shares, 1e-9)) - np.log(1 / len(shares)))
 
     def belief(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
