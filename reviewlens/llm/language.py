@@ -117,10 +117,13 @@ class Languages:
 
 
 def labelled_text(labelled: DataFrame, documents: int, characters: int) -> dict[str, bytes]:
-    """A stretch of characters from each of documents labelled texts of every language, chosen by hash."""
+    """A stretch of characters from each of documents labelled texts of every language, chosen by hash.
+
+    Copies of a text count once, so that no copied text takes the places of others.
+    """
     order = F.xxhash64("text")
     start = F.pmod(order, F.greatest(F.char_length("text") - characters, F.lit(0)) + 1) + 1
-    rows = labelled.where("lang is not null and text is not null").select("lang", order.alias("order"), F.substr("text", start.cast("int"), F.lit(characters)).alias("part"))
+    rows = labelled.where("lang is not null and text is not null").select("lang", order.alias("order"), F.substr("text", start.cast("int"), F.lit(characters)).alias("part")).distinct()
     rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part"))).where(F.col("rank") <= documents)
     return {r.lang: "\n".join(r.parts).encode() for r in rows.groupBy("lang").agg(F.sort_array(F.collect_list("part")).alias("parts")).collect()}
 

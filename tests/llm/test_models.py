@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reviewlens.llm.language import with_language
+from reviewlens.llm.language import labelled_text, with_language
 from reviewlens.llm.mixing import with_rates
 from reviewlens.llm.neighbours import nearest
 from reviewlens.llm.quality import TESTS, at_most, certified_cutoffs, with_quality_verdict, with_text_counts
@@ -33,6 +33,12 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in with_language(docs, docs.where("false")).collect()} == {"und"}
 
 
+def test_copies_leave_room_for_other_texts(spark):
+    rows = [(prose(i, "aa", 20), "aa") for i in range(12) for _ in range(50)]
+    sample = labelled_text(spark.createDataFrame(rows, "text string, lang string"), documents=8, characters=400)
+    assert len(set(sample["aa"].split(b"\n"))) == 8
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts with invented insults of one stem, and texts of low quality."""
