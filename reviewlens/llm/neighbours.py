@@ -13,7 +13,8 @@ from reviewlens.session import written
 
 BLOCK_ROWS = 4096
 LINKS = 24
-PLACED = "h1 long, h2 long, vector array<float>, wanted boolean, low long, list int, far boolean"
+SHELF_LISTS = 16
+COPIES = 8
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -28,12 +29,14 @@ class Centres:
 
     Vectors get one more component that makes them equally long, so the
     nearest by distance to a query (with 0 there) has the largest inner product.
+    Lists of near centres stand on one shelf, which is stored and read as a whole.
     """
 
     longest: float
     points: np.ndarray
     links: np.ndarray
     entry: np.ndarray
+    shelf: np.ndarray
 
     @classmethod
     def learn(cls, sample: np.ndarray, longest: float, lists: int) -> Centres:
@@ -53,7 +56,13 @@ class Centres:
         np.fill_diagonal(distance, np.inf)
         links = np.argsort(distance, axis=1)[:, : min(LINKS, len(points) - 1)]
         links = np.concatenate([links, dice.integers(0, len(points), (len(points), 4))], axis=1)
-        return cls(longest, points, links, dice.permutation(len(points))[:64])
+        shelves = [np.arange(len(points))]
+        while len(shelves[0]) > SHELF_LISTS:
+            widest = [np.argmax(points[ids].var(0)) for ids in shelves]
+            shelves = [half for ids, axis in zip(shelves, widest) for half in np.array_split(ids[np.argsort(points[ids, axis], kind="stable")], 2)]
+        shelf = np.empty(len(points), np.int64)
+        shelf[np.concatenate(shelves)] = np.repeat(np.arange(len(shelves)), [len(ids) for ids in shelves])
+        return cls(longest, points, links, dice.permutation(len(points))[:64], shelf)
 
     @staticmethod
     def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -78,6 +87,34 @@ class Centres:
             ids, distances, open_ = ids[rows, order], distances[rows, order], open_[rows, order] & np.isfinite(distances[rows, order])
         return ids[:, :width], distances[:, :width]
 
+    def on_shelves(self, chosen: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each shelf that holds one of its chosen lists."""
+        row, column = np.nonzero(chosen)
+        hit = np.zeros((len(ids), self.shelf.max() + 1), bool)
+        hit[row, self.shelf[ids[row, column]]] = True
+        return np.nonzero(hit)
+
+    def wanted_lists(self, vectors: np.ndarray, rows: np.ndarray, least: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Which lists each query reads, and all lists from near to far: up to reach times as far as the nearest that hold least rows."""
+        # Lists are asked for by the query's own direction, without the extra component.
+        scaled = np.append(vectors * np.sqrt(self.longest / (vectors**2).sum(1))[:, None], np.zeros((len(vectors), 1)), axis=1)
+        away = np.sqrt(np.maximum(self.longest + (self.points**2).sum(1) - 2 * scaled @ self.points.T, 0))
+        ids = np.argsort(away, axis=1)
+        away, short = np.take_along_axis(away, ids, 1), np.cumsum(rows[ids], axis=1) < least
+        last = np.minimum(short.sum(1), ids.shape[1] - 1)[:, None]
+        return (away <= reach * np.take_along_axis(away, last, 1) + 1e-9) | (np.arange(ids.shape[1]) < 8), ids
+
+
+def portions(batches: Batches, rows: int = 1000) -> Batches:
+    for batch in batches:
+        yield from (batch.slice(low, rows) for low in range(0, len(batch), rows))
+
+
+def with_columns(batch: pa.RecordBatch, row: np.ndarray, shelf: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """The given rows of batch, with columns of whole numbers."""
+    added = {"shelf": shelf} | more
+    return pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, *[pa.array(x.astype(np.int32)) for x in added.values()]], names=[*batch.schema.names, *added])
+
 
 def nearest(vectors: DataFrame, queries: str, k: int = 20, sample: int = 20_000, list_rows: int = 200, copies: float = 1.1, reach: float = 1.25) -> DataFrame:
     """query_id, rank, vec_id and score of the k largest inner products for each query.
@@ -86,9 +123,10 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, sample: int = 20_000,
     picks the queries, which search all rows but themselves.  Equal vectors are
     searched once.  Centres are learned on sample vectors; every vector then
     goes to the posting list of its nearest centre and, near a boundary, of each
-    other centre up to copies times as far.  A query reads the lists up to reach
-    times as far as its nearest, and more until these hold plenty.  Large lists
-    are split into blocks, so no task grows with a list.
+    other centre up to copies times as far.  A query reads all lists up to reach
+    times as far as the nearest ones that hold k others.  If vectors form no clusters, that is most lists, and the work grows
+    with queries times vectors.  Large shelves are split into blocks, so no task
+    grows with a list.
 
     Rows whose vector is null, zero, or holds a null or non-finite component
     take no part, nor do those of another length than most.  Rows with the same
@@ -113,51 +151,54 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, sample: int = 20_000,
     lists = int(min(max(1, count // list_rows), len(learned) // 4 + 1, 4096))
     centres = spark.sparkContext.broadcast(Centres.learn(learned, longest, lists))
 
-    def placed(batches: Batches) -> Batches:
-        for whole in batches:
-            for low in range(0, len(whole), 1000):
-                batch = whole.slice(low, 1000)
-                own, wanted = matrix(batch["vector"]), np.asarray(batch["wanted"])
-                lifted = centres.value.lift(own, centres.value.longest)
-                ids, distances = centres.value.search(lifted, 8)
-                # The query side asks for lists by the query's own direction, without the extra component.
-                scaled = own * np.sqrt(centres.value.longest / (own**2).sum(1))[:, None]
-                asked, away = centres.value.search(np.append(scaled, np.zeros((len(own), 1)), axis=1), 64)
-                near = distances <= copies * distances[:, :1] + 1e-9
-                reached = (away <= reach * away[:, :1] + 1e-9) | (np.arange(away.shape[1]) < 8)
-                for chosen, centre, query in ((near, ids, False), (reached & wanted[:, None], asked, True)):
-                    row, column = np.nonzero(chosen)
-                    part = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(centre[row, column].astype(np.int32)), pa.array(np.full(len(row), query))], names=[*part.schema.names, "list", "far"])
-
-    spread = written(distinct.mapInArrow(placed, PLACED), "posting-lists")
-    postings, asking = spread.where("not far"), spread.where("far")
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))  # 4096 rows at most
-    postings = postings.join(F.broadcast(blocks), "list").withColumn("block", F.pmod("h1", "blocks").cast("int"))
-    asking = asking.join(F.broadcast(blocks), "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    def filed(batches: Batches) -> Batches:
+        """Vectors with the shelves that hold them; home is the nearest list, on its own shelf only."""
+        for part in portions(batches):
+            ids, distances = centres.value.search(centres.value.lift(matrix(part["vector"]), longest), COPIES)
+            row, shelf = centres.value.on_shelves(distances <= copies * distances[:, :1] + 1e-9, ids)
+            home = ids[row, 0]
+            yield with_columns(part, row, shelf=shelf, home=np.where(centres.value.shelf[home] == shelf, home, -1))
+
+    postings = written(distinct.select("h1", "h2", "vector", "low").mapInArrow(filed, "h1 long, h2 long, vector array<float>, low long, shelf int, home int"), "posting-lists")
+    rows_of = np.zeros(len(centres.value.points), np.int64)
+    for r in postings.where("home >= 0").groupBy("home").agg(F.count("*").alias("n")).collect():
+        rows_of[r.home] = r.n
+
+    def asked(batches: Batches) -> Batches:
+        """Queries with the shelves that they read."""
+        for part in portions(batches):
+            yield with_columns(part, *centres.value.on_shelves(*centres.value.wanted_lists(matrix(part["vector"]), rows_of, k + 1, reach)))
+
+    asking = distinct.where("wanted").select("h1", "h2", "vector").mapInArrow(asked, "h1 long, h2 long, vector array<float>, shelf int")
+    blocks = postings.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))  # 256 rows at most
+    postings = postings.join(F.broadcast(blocks), "shelf").withColumn("block", F.pmod("h1", "blocks").cast("int"))
+    asking = asking.join(F.broadcast(blocks), "shelf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compared(left: pa.Table, right: pa.Table) -> pa.Table:
         """The best of one block for each query that reads it."""
-        found = [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(left) and len(right):
-            held, low, parts = matrix(right["vector"]), np.asarray(right["low"]), []
-            order = np.argsort(low, kind="stable")
+            held, most = matrix(right["vector"]), min(k + 1, len(right))
             for start in range(0, len(left), 512):
-                scores = matrix(left["vector"].slice(start, 512)) @ held[order].T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                parts.append((np.repeat(np.arange(start, start + len(best)), best.shape[1]), order[best.ravel()], np.take_along_axis(scores, best, 1).ravel()))
-            found = [np.concatenate(x) for x in zip(*parts)]
-        take = lambda table, name, at: table[name].combine_chunks().take(pa.array(at)).cast(pa.int64()) if len(table) else pa.array([], pa.int64())
-        return pa.table(
-            [take(left, "h1", found[0]), take(left, "h2", found[0]), take(right, "h1", found[1]), take(right, "h2", found[1]), take(right, "low", found[1]), pa.array(found[2])],
-            names=["q1", "q2", "h1", "h2", "low", "score"],
-        )
+                queries = matrix(left["vector"].slice(start, 512))
+                scores = queries @ held.T
+                row, column = np.nonzero(scores >= np.partition(scores, -most, axis=1)[:, -most, None])
+                # Summed for each pair alone, a score is the same in every block.
+                found.append((start + row, column, (queries[row] * held[column]).sum(1)))
+        row, column, score = (np.concatenate(x) for x in zip(*found))
+        take = lambda name: right[name].combine_chunks().take(pa.array(column)) if len(column) else pa.array([], pa.int64())
+        best = pa.StructArray.from_arrays([pa.array(-score), take("low"), take("h1"), take("h2")], names=["away", "low", "h1", "h2"])
+        asks = left if len(column) else left.slice(0, 0)
+        offsets = np.searchsorted(row, np.arange(len(asks) + 1)).astype(np.int32)
+        column_of = lambda name: pa.array(np.asarray(asks[name]), pa.int64()) if len(asks) else pa.array([], pa.int64())
+        return pa.table([column_of("h1"), column_of("h2"), pa.ListArray.from_arrays(pa.array(offsets), best)], names=["q1", "q2", "best"])
 
     asking = asking.select(*[F.col(c).alias(c) for c in asking.columns])  # columns of its own, apart from those of postings
-    pairs = asking.groupBy("list", "block").cogroup(postings.groupBy("list", "block")).applyInArrow(compared, "q1 long, q2 long, h1 long, h2 long, low long, score double")
-    pairs = pairs.groupBy("q1", "q2", "h1", "h2", "low").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("q1", "q2").orderBy(F.desc("score"), "low")
-    pairs = pairs.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")
+    pairs = asking.groupBy("shelf", "block").cogroup(postings.groupBy("shelf", "block")).applyInArrow(compared, "q1 long, q2 long, best array<struct<away: double, low: long, h1: long, h2: long>>")
+    # A vector stands on COPIES shelves at most; its entries are equal and so side by side.
+    pairs = pairs.groupBy("q1", "q2").agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("best"))
+    pairs = pairs.select("q1", "q2", F.explode(F.slice(F.array_distinct(F.slice("best", 1, COPIES * (k + 1))), 1, k + 1)).alias("one"))
+    pairs = pairs.select("q1", "q2", "one.h1", "one.h2", (-F.col("one.away")).alias("score"))
     found = pairs.join(members, ["h1", "h2"]).select("q1", "q2", "vec_id", "score")
     found = found.withColumn("n", F.row_number().over(Window.partitionBy("q1", "q2").orderBy(F.desc("score"), "vec_id"))).where(F.col("n") <= k + 1)
     found = found.groupBy("q1", "q2").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found"))

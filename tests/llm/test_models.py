@@ -112,3 +112,18 @@ def test_neighbours_against_brute_force(spark):
         hits += len({i for _, i, _ in found} & set(best))
     assert hits / (20 * len(got)) >= 0.9 and len(got) == 150
     assert nearest(spark.createDataFrame(odd[:4], "vec_id long, embedding array<float>"), "true").count() == 0
+
+
+def test_neighbours_in_many_small_lists(spark):
+    dice = np.random.default_rng(2)
+    spread, tight = dice.standard_normal((6000, 32)), np.repeat(dice.standard_normal((300, 32)), 4, axis=0) + 1e-3 * dice.standard_normal((1200, 32))
+    for vectors, k, least in ((spread, 20, 0.9), (tight, 60, 0.0)):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+        got, hits = {}, 0
+        for r in nearest(rows, "vec_id % 50 = 0", k=k, list_rows=4).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        for q in range(0, len(vectors), 50):
+            best = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:k]
+            assert len(got[q]) == k
+            hits += len(got[q] & set(best))
+        assert hits >= least * k * len(got)
