@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import bpe, jaccard, language, line_dedup, mixing, neighbours, quality, repeats, sharding, toxicity
+from reviewlens.llm import bpe, jaccard, language, line_dedup, mixing, neighbours, quality, repeats, resampling, search, sharding, toxicity
 
 
 #: Shares of the tokens that each domain of the labels table is to have.
@@ -93,3 +93,15 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = mixing.with_rates(table(spark, tables_dir, "documents").select("doc_id", "text"), domains(table(spark, tables_dir, "labels")), DOMAIN_TARGETS)
     beliefs = [F.get("belief", F.lit(i)).alias(f"p_{name.replace(' ', '_')}") for i, name in enumerate(sorted(DOMAIN_TARGETS))]
     return rated.select("doc_id", "n_tokens", *beliefs, "rate")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to have the words of the benchmark texts."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resampled(docs, table(spark, tables_dir, "benchmark"), percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best, to judge how much of it the corpus holds."""
+    return search.best_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)

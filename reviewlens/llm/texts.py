@@ -109,14 +109,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(held, np.uint8) if held is not None and held.size else np.zeros(0, np.uint8), bounds
 
 
-def slices(column: pa.Array, codes: np.ndarray | None = BYTE_CODES) -> Iterator[Slice]:
-    """The column's words in slices of about SLICE_BYTES; a longer text is a slice of its own."""
+def slices(column: pa.Array, codes: np.ndarray | None = BYTE_CODES, space: np.ndarray = SPACE) -> Iterator[Slice]:
+    """The column's words in slices of about SLICE_BYTES; a longer text is a slice of its own.
+
+    space tells for each byte whether it separates words.
+    """
     everything, offsets = text_bytes(column)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1)
         data, bounds = everything[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-        word = ~SPACE[data]
+        word = ~space[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[bounds] = True
         before, after = np.ones(len(data), bool), np.ones(len(data), bool)
