@@ -16,6 +16,7 @@ from reviewlens.session import written
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WORDS = pre_tokenizers.Split(Regex(SEPARATORS + "+"), "removed")
 PIECE = 1 << 20
+CODE = np.uint16
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -32,7 +33,7 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
 
 
 def feature_codes(text: str, buckets: int, longest: int = 2, size: int = PIECE) -> tuple[int, np.ndarray]:
-    """Number of words, and the bucket of every run of 1 to longest words.
+    """Number of words, and the bucket of every run of 1 to longest words; there are 65,536 buckets at most.
 
     The splitter returns each word of the ASCII-lowered text with its offsets.
     A run goes from the offsets of its first word to those of its last; its
@@ -47,7 +48,7 @@ def feature_codes(text: str, buckets: int, longest: int = 2, size: int = PIECE)
             word = piece[start:end].encode()
             runs = [crc32(word), *(crc32(word, crc32(b" ", run)) for run in runs[: longest - 1])]
             found += runs
-        codes.append((np.array(found, np.int64) % buckets).astype(np.int32))
+        codes.append((np.array(found, np.int64) % buckets).astype(CODE))
     return n, np.concatenate(codes)
 
 
@@ -72,7 +73,7 @@ def histogram(features: DataFrame, buckets: int) -> DataFrame:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for codes in batch["codes"]:
-                total += np.bincount(np.frombuffer(codes.as_buffer(), np.int32), minlength=buckets)
+                total += np.bincount(np.frombuffer(codes.as_buffer(), CODE), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -111,6 +112,8 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, min_words:
     Ranks come from the number of documents at each score, a table that is as
     long as the range of scores however many documents there are.
     """
+    if not 0 < buckets <= np.iinfo(CODE).max + 1:
+        raise ValueError("buckets must be from 1 to 65536")
     new = ("n_words", "n_features", "weight", "score", "rank")
     own = [c for c in docs.columns if c not in new and c != "text"]
     features = written(with_features(docs.select("text", *[F.col(f"`{c}`") for c in own]), buckets, longest), "text-features")
@@ -118,7 +121,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, min_words:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.frombuffer(c.as_buffer(), np.int32) for c in batch["codes"]]
+            codes = [np.frombuffer(c.as_buffer(), CODE) for c in batch["codes"]]
             weights = [int(gains[c].sum()) // max(len(c), 1) for c in codes]
             counts = pa.array([len(c) for c in codes], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["n_words"], counts, pa.array(weights, pa.int64())], ["row", "n_words", "n_features", "weight"])
