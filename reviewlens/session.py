@@ -91,8 +91,51 @@ def written(df: DataFrame, name: str, *by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether the folder exists and holds anything, on any storage Spark reads."""
+def _folder(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder holds, on any storage Spark reads; none if it does not exist."""
+    folder, fs = _folder(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds anything."""
+    return bool(list_names(spark, path))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the folder."""
+    return "_SUCCESS" in list_names(spark, path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file, fs = _folder(spark, path)
+    stream = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that no one sees before it is whole; fails if there is one."""
+    file, fs = _folder(spark, path)
+    part = file.suffix(".part")
+    stream = fs.create(part, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(file) or not fs.rename(part, file):
+        raise FileExistsError(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that the caller itself has written in this run."""
+    folder, fs = _folder(spark, path)
+    fs.delete(folder, True)
