@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
 from .functions import scoring as fscoring
 from .functions.lexicon import Lexicon
 from .operators import (annotate, cleaning, feed, labels, models, reports, replies as rep, rules,
-                        sampling, scoring, similarity)
-from .plans import triage as plan
+                        responses, sampling, scoring, similarity)
+from .plans import incremental, triage as plan
 from .sources.tables import Tables
 
 
@@ -448,3 +448,49 @@ def review_release_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     ruled = _rule_triage(t, keep=["app_id", "source", "review_timestamp"])
     return feed.review_release_impact(ruled, t.app_releases)
+
+
+def author_app_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps and days that each author ring's copied texts hit, to tell promotion from chance."""
+    return similarity.author_app_spread(_t(spark, tables_dir).raw_reviews)
+
+
+# -- answers, costs and prompt versions ---------------------------------------------------
+
+def response_rating_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app, how ratings move after the developer answers, and without an answer."""
+    return responses.response_rating_effect(_t(spark, tables_dir).raw_reviews)
+
+
+def unanswered_urgent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The support team's work list: urgent reviews whose current version has no answer."""
+    t = _t(spark, tables_dir)
+    latest = feed.latest_versions(t.raw_reviews, ["review_timestamp"])
+    return responses.unanswered_urgent_reviews(latest, _triage(t, keep=["review_text"]))
+
+
+def reply_cost_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelling run and app, tokens spent for each usably analysed review."""
+    t = _t(spark, tables_dir)
+    return rep.reply_cost_per_review(t.model_replies, _clean(t, ["review_id", "app_id"]))
+
+
+def prompt_version_changes(spark: SparkSession, tables_dir: str, old: str = "v1", new: str = "v2") -> DataFrame:
+    """Reviews that another prompt version labels differently, and what that does to their priority.
+
+    How many reviews were compared and how many changed goes to the log."""
+    t, seen = _t(spark, tables_dir), Observation()
+    changes = session.written(rep.prompt_version_changes(t.model_replies, t.label_runs, old, new, seen), "prompt-changes")
+    logging.getLogger(__name__).info("prompt versions %s and %s: %s", old, new, seen.get)
+    return changes
+
+
+def review_change_history(spark: SparkSession, tables_dir: str, table_root: str | None = None, batches: int = 4) -> DataFrame:
+    """Every past state of each review with the time it held.
+
+    The feed is merged into the history table under ``table_root``, by default a
+    new one, in ``batches`` slices; slices already merged are skipped."""
+    table = incremental.ChangeHistoryTable(spark, table_root or session.scratch_path(spark, "review-history"))
+    for i, part in enumerate(incremental.split_evenly(_t(spark, tables_dir).raw_reviews, batches)):
+        table.merge(part, i)
+    return table.table()

@@ -8,14 +8,14 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CATEGORIES, GENERIC_TAGS, MAX_TAGS
 from ..functions.replies import ANALYSIS_FIELDS, parse_replies, strip_code_fences as unfence
 from .cleaning import CLEAN_REVIEWS_SQL
 from ..functions.scoring import (FLOOR_HIGH_VOTES, FLOOR_MEDIUM_VOTES, FLOOR_RATING,
-                                 URGENCY_LEVELS, coerce_rating, coerce_votes)
+                                 URGENCY_LEVELS, coerce_rating, coerce_votes, urgency_weight)
 
 # The analysis used when a reply is missing or fails validation.
 FALLBACK_CATEGORY = "other"
@@ -180,6 +180,50 @@ def resume_pending_requests(payload: DataFrame, replies: DataFrame, runs: DataFr
     return payload.join(answered, "review_id", "left_anti").select(*payload.columns)
 
 
+def reply_cost_per_review(replies: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per run and app, requests, usably analysed reviews and tokens for each.
+
+    A reply belongs to the app of its review's earliest cleaned row; replies to
+    reviews without one are left out.  Failed, retried and invalid requests
+    cost tokens too."""
+    apps = clean.groupBy("review_id").agg(F.min_by("app_id", "ingest_seq").alias("app_id"))
+    sent = distinct_replies(replies).select(
+        "run_id", "review_id", "prompt_tokens", "completion_tokens",
+        F.when(F.col("status") == "ok", unfence("raw_reply")).alias("content"))
+    parsed = parse_content(sent.join(apps, "review_id"))
+    cost = parsed.groupBy("run_id", "app_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct(F.when(F.col("p.valid"), F.col("review_id"))).alias("analysed"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("prompt_tokens", "completion_tokens")])
+    per_review = [(F.col(f"{c}_tokens") / F.nullif("analysed", F.lit(0))).alias(f"{c}_per_review") for c in ("prompt", "completion")]
+    return cost.select("*", *per_review)
+
+
+def prompt_version_changes(replies: DataFrame, runs: DataFrame, old: str = "v1", new: str = "v2",
+                           seen: Observation | None = None) -> DataFrame:
+    """Reviews whose category or urgency differs between two prompt versions.
+
+    Each version's latest ok reply counts, and a review is compared if both are
+    valid.  One aggregate picks both replies of a review.  ``seen`` receives how
+    many reviews were ``compared`` and how many ``changed``, once the result
+    has been computed."""
+    versions = runs.where(F.col("prompt_version").isin(old, new)).select("run_id", "prompt_version")
+    ok = replies.where(F.col("status") == "ok").join(versions, "run_id")
+
+    def latest(version: str):
+        order = F.when(F.col("prompt_version") == version, F.struct("requested_at", "reply_id"))
+        return F.max_by("raw_reply", order)
+    both = ok.groupBy("review_id").agg(latest(old).alias("old"), latest(new).alias("new")).where("old is not null and new is not null")
+    parsed = both.select("review_id", unfence("old").alias("old"), unfence("new").alias("new"))
+    parsed = parse_replies(parse_replies(parsed, "old", "o"), "new", "n").where("o.valid and n.valid")
+    changed = ~(F.col("o.category").eqNullSafe(F.col("n.category")) & F.col("o.urgency").eqNullSafe(F.col("n.urgency")))
+    if seen is not None:
+        parsed = parsed.observe(seen, F.count(F.lit(1)).alias("compared"), F.count(F.when(changed, 1)).alias("changed"))
+    return parsed.where(changed).select(
+        "review_id", F.col("o.category").alias("old_category"), F.col("n.category").alias("new_category"),
+        F.col("o.urgency").alias("old_urgency"), F.col("n.urgency").alias("new_urgency"),
+        (urgency_weight("n.urgency") - urgency_weight("o.urgency")).alias("score_change"))
+
+
 # -- DuckDB statements of what the reply queries return (used as test oracles) --
 
 CURRENT_REPLY_SQL = """

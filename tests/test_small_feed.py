@@ -72,6 +72,7 @@ EXPECTED = {
                        (5, "r6", False, False, False, True, False, False, False)],
     "reply_run_stats": [(1, "v2", "completed", 4, 4, 3, 1, 1, 40, 15, 1), (2, "v1", "completed", 1, 1, 1, 0, 0, 10, 5, 0),
                         (3, "v2", "interrupted", 0, 0, 0, 0, 0, 0, 0, 0)],
+    "reply_cost_per_review": [(1, "A", 3, 2, 30, 15, 15.0, 7.5), (1, "B", 1, 0, 10, 0, None, None), (2, "B", 1, 1, 10, 5, 10.0, 5.0)],
     "attach_signals": [("r1", "bug", "high", "Crash", ["crash"], "1", "60"), ("r1", "praise", "low", "", [], "1", "60"),
                        ("r2", "other", "medium", FAILED, [], "5", "0"), ("r3", "performance", "low", "Slow", ["Slow App"], "2", "12")],
     "score_analyses": [("r1", "bug", "high", "Crash", ["crash"], 1.0, 60.0, 190.0), ("r1", "praise", "low", "", [], 1.0, 60.0, 100.0),
