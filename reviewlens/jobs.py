@@ -2,8 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the Parquet
 tables (``raw_reviews.parquet``, ``model_replies.parquet``, ...) and returns
-a lazy DataFrame; nothing is collected.  They are the entry points a
-scheduler or notebook calls, one per report or table the team maintains.
+a DataFrame; no table is collected.  They are the entry points a scheduler or
+notebook calls, one per report or table the team maintains.  Whole runs also
+write their outputs, under ``out_dir`` or a new folder beside the checkpoints,
+and return the written table.
 """
 
 from __future__ import annotations
@@ -45,6 +47,15 @@ def _rule_triage(t: Tables, keep: list[str] | None = None) -> DataFrame:
     return plan.rule_triage(t.raw_reviews, _lexicon(t), keep)
 
 
+def _run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or session.scratch_path(spark, name)
+
+
+def _finished(spark: SparkSession, name: str, run: plan.RunResult) -> DataFrame:
+    logging.getLogger(__name__).info("%s: %s, results in %s", name, run.counts, run.results_path)
+    return spark.read.parquet(run.results_path)
+
+
 # -- cleaning -------------------------------------------------------------
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +73,12 @@ def dedupe_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedupe_by_text(_t(spark, tables_dir).raw_reviews)
 
 
-def load_clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned reviews: text present, earliest row per exact text."""
-    return _clean(_t(spark, tables_dir))
+def load_clean_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned reviews: text present, earliest row per exact text."""
+    path = _run_dir(spark, out_dir, "clean-reviews")
+    counts = plan.run_clean(_t(spark, tables_dir).raw_reviews, path)
+    logging.getLogger(__name__).info("cleaned reviews: %s, written to %s", counts, path)
+    return spark.read.parquet(path)
 
 
 def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +132,10 @@ def summarize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.summarize_reviews(_clean(_t(spark, tables_dir), PAYLOAD))
 
 
-def rule_triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline scored table: keyword labels, coerced signals, priority."""
-    return _rule_triage(_t(spark, tables_dir))
+def rule_triage_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The offline run: write the scored table (keyword labels, coerced signals, priority) and its top ten."""
+    t = _t(spark, tables_dir)
+    return _finished(spark, "rule triage", plan.run_rule_triage(t.raw_reviews, _lexicon(t), _run_dir(spark, out_dir, "rule-triage")))
 
 
 # -- stored replies -----------------------------------------------------------
@@ -176,9 +191,10 @@ def resume_pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- stored-reply triage and its reports ----------------------------------------
 
-def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored table from stored replies (fallback where none is usable)."""
-    return _triage(_t(spark, tables_dir))
+def triage_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole run from stored replies (fallback where none is usable): write results, top ten and reports."""
+    t = _t(spark, tables_dir)
+    return _finished(spark, "triage", plan.run_triage(t.raw_reviews, t.model_replies, _run_dir(spark, out_dir, "triage")))
 
 
 def urgency_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,15 +349,24 @@ def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.distinct_authors_approx(_t(spark, tables_dir).raw_reviews)
 
 
-def quarantine_invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows failing validation, with the failed checks."""
+def quarantine_invalid_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write feed rows failing validation, with the failed checks, and passing rows to tables of their own."""
     t = _t(spark, tables_dir)
-    return feed.quarantine_invalid_reviews(t.raw_reviews, t.apps)
+    paths = feed.run_quarantine(t.raw_reviews, t.apps, _run_dir(spark, out_dir, "quarantine"))
+    return spark.read.parquet(paths["quarantine"]).select("ingest_seq", "review_id", "reasons")
 
 
-def review_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state per review id: the last-read version of each review."""
-    return feed.latest_versions(_t(spark, tables_dir).raw_reviews)
+def _merged(spark: SparkSession, tables_dir: str, table, batches: int) -> DataFrame:
+    """The table after merging the feed in slices; those it has already are skipped."""
+    for i, part in enumerate(incremental.split_evenly(_t(spark, tables_dir).raw_reviews, batches)):
+        table.merge(part, i)
+    return table.table()
+
+
+def review_latest_version(spark: SparkSession, tables_dir: str, table_root: str | None = None, batches: int = 2) -> DataFrame:
+    """Merge the feed into the table of current versions, the last-read one of each review id."""
+    table = incremental.LatestVersionTable(spark, _run_dir(spark, table_root, "latest-versions"))
+    return _merged(spark, tables_dir, table, batches)
 
 
 def developer_response_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,11 +511,6 @@ def prompt_version_changes(spark: SparkSession, tables_dir: str, old: str = "v1"
 
 
 def review_change_history(spark: SparkSession, tables_dir: str, table_root: str | None = None, batches: int = 4) -> DataFrame:
-    """Every past state of each review with the time it held.
-
-    The feed is merged into the history table under ``table_root``, by default a
-    new one, in ``batches`` slices; slices already merged are skipped."""
-    table = incremental.ChangeHistoryTable(spark, table_root or session.scratch_path(spark, "review-history"))
-    for i, part in enumerate(incremental.split_evenly(_t(spark, tables_dir).raw_reviews, batches)):
-        table.merge(part, i)
-    return table.table()
+    """Merge the feed into the table of every past state of each review with the time it held."""
+    table = incremental.ChangeHistoryTable(spark, _run_dir(spark, table_root, "review-history"))
+    return _merged(spark, tables_dir, table, batches)

@@ -192,19 +192,6 @@ def with_quarantine_reasons(raw: DataFrame, apps: DataFrame) -> DataFrame:
     return j.withColumn("reasons", reasons).select(*raw.columns, "reasons")
 
 
-def quarantine_invalid_reviews(raw: DataFrame, apps: DataFrame) -> DataFrame:
-    flagged = with_quarantine_reasons(raw, apps)
-    return flagged.where(F.size("reasons") > 0).select("ingest_seq", "review_id", "reasons")
-
-
-def split_quarantine(raw: DataFrame, apps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows passing every check, unchanged; failing rows with reasons)."""
-    flagged = with_quarantine_reasons(raw, apps)
-    passed = flagged.where(F.size("reasons") == 0).select(*raw.columns)
-    failed = flagged.where(F.size("reasons") > 0)
-    return passed, failed
-
-
 def run_quarantine(raw: DataFrame, apps: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the quarantined rows (with reasons) and the passing rows to
     their own tables; the flags are computed once and written once."""

@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import Lexicon
 from ..functions.scoring import coerce_rating, coerce_votes, priority_score
 from ..operators import reports
 from ..operators.annotate import batch_annotate
-from ..operators.cleaning import cleaning_counts, load_clean_reviews, project_payload, require_columns
+from ..functions.text import is_missing
+from ..operators.cleaning import load_clean_reviews, project_payload, require_columns
 from ..operators.replies import analysis_or_fallback, current_analyses
 from ..operators.rules import SCORED_COLUMNS, rule_label
 from ..sources.csv import write_results_csv, write_top_urgent_csv
@@ -74,6 +75,23 @@ class RunResult:
     counts: dict[str, int] = field(default_factory=dict)
 
 
+class RowCounts:
+    """Rows in, rows with text and rows out, counted while a run writes its rows."""
+
+    def __init__(self):
+        self._taken, self._kept = Observation(), Observation()
+
+    def taken(self, raw: DataFrame) -> DataFrame:
+        return raw.observe(self._taken, F.count(F.lit(1)).alias("rows_in"),
+                           F.count(F.when(~is_missing("review_text"), 1)).alias("rows_with_text"))
+
+    def kept(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._kept, F.count(F.lit(1)).alias("rows_out"))
+
+    def counts(self) -> dict[str, int]:
+        return self._taken.get | self._kept.get
+
+
 def _write_reports(scored: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {}
     for name, fn in [("category_counts", reports.category_counts),
@@ -88,12 +106,12 @@ def _write_reports(scored: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def _finish_run(scored: DataFrame, raw: DataFrame, out_dir: str, with_reports: bool,
+def _finish_run(scored: DataFrame, rows: RowCounts, out_dir: str, with_reports: bool,
                 write_csv: bool) -> RunResult:
     spark = scored.sparkSession
     results_path = f"{out_dir}/results"
-    scored.write.mode("overwrite").parquet(results_path)
-    stored = spark.read.parquet(results_path)
+    rows.kept(scored).write.mode("overwrite").parquet(results_path)
+    stored = spark.read.schema(scored.schema).parquet(results_path)
     top_csv = f"{out_dir}/top_urgent_csv"
     write_top_urgent_csv(reports.top_urgent(stored), top_csv)
     results_csv = None
@@ -101,8 +119,7 @@ def _finish_run(scored: DataFrame, raw: DataFrame, out_dir: str, with_reports: b
         results_csv = f"{out_dir}/results_csv"
         write_results_csv(stored, results_csv)
     paths = _write_reports(stored, out_dir) if with_reports else {}
-    row = cleaning_counts(raw).first()
-    return RunResult(results_path, top_csv, results_csv, paths, row.asDict())
+    return RunResult(results_path, top_csv, results_csv, paths, rows.counts())
 
 
 def run_triage(raw: DataFrame, replies: DataFrame, out_dir: str,
@@ -110,8 +127,8 @@ def run_triage(raw: DataFrame, replies: DataFrame, out_dir: str,
     """The whole stored-reply run: check columns, clean, attach analyses,
     score, write results (Parquet and CSV), the top-ten CSV and the report
     tables, and return the cleaning row counts."""
-    require_columns(raw)
-    return _finish_run(triage(raw, replies), raw, out_dir, True, write_csv)
+    rows = RowCounts()
+    return _finish_run(triage(rows.taken(require_columns(raw)), replies), rows, out_dir, True, write_csv)
 
 
 def label_and_triage(raw: DataFrame, client_factory: Callable[[], Callable[[str], dict]], run_id: int,
@@ -128,13 +145,13 @@ def label_and_triage(raw: DataFrame, client_factory: Callable[[], Callable[[str]
 def run_rule_triage(raw: DataFrame, lexicon: Lexicon, out_dir: str,
                     write_csv: bool = False) -> RunResult:
     """The whole offline run with keyword rules; calls no external service."""
-    require_columns(raw)
-    return _finish_run(rule_triage(raw, lexicon), raw, out_dir, False, write_csv)
+    rows = RowCounts()
+    return _finish_run(rule_triage(rows.taken(require_columns(raw)), lexicon), rows, out_dir, False, write_csv)
 
 
 def run_clean(raw: DataFrame, out_dir: str) -> dict[str, int]:
     """Check columns, write the cleaned reviews to ``out_dir`` and return
     the row counts before and after cleaning."""
-    require_columns(raw)
-    load_clean_reviews(raw).write.mode("overwrite").parquet(out_dir)
-    return cleaning_counts(raw).first().asDict()
+    rows = RowCounts()
+    rows.kept(load_clean_reviews(rows.taken(require_columns(raw)))).write.mode("overwrite").parquet(out_dir)
+    return rows.counts()
