@@ -109,3 +109,8 @@ def hours_between(later: Column, earlier: Column) -> Column:
 def text_key(c: str = "review_text"):
     """Columns h1 and h2: a 128-bit hash that stands for a text where only equality counts."""
     return [F.xxhash64(c).alias("h1"), F.xxhash64(F.lit(1), c).alias("h2")]
+
+
+def words(c: str = "review_text") -> Column:
+    """Maximal runs of letters or digits of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(F.col(c)), F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -20,7 +20,7 @@ from .functions import scoring as fscoring
 from .functions.lexicon import Lexicon
 from .operators import (annotate, cleaning, feed, labels, models, reports, replies as rep, rules,
                         responses, sampling, scoring, similarity)
-from .plans import incremental, triage as plan
+from .plans import digests, incremental, tickets, triage as plan
 from .sources.tables import Tables
 
 
@@ -514,3 +514,31 @@ def review_change_history(spark: SparkSession, tables_dir: str, table_root: str
     """Merge the feed into the table of every past state of each review with the time it held."""
     table = incremental.ChangeHistoryTable(spark, _run_dir(spark, table_root, "review-history"))
     return _merged(spark, tables_dir, table, batches)
+
+
+# -- what the team acts on ------------------------------------------------------------------
+
+def emerging_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and week, words that reviews suddenly use far more than in the four weeks before."""
+    return feed.emerging_words(_clean(_t(spark, tables_dir), ["app_id", "review_timestamp"]))
+
+
+def scheduled_digests(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """The ten most urgent reviews of each day that no earlier digest lists.
+
+    Days from the first to the last arrival that ``table_root`` lacks are added."""
+    t = _t(spark, tables_dir)
+    table = digests.DigestTable(spark, _run_dir(spark, table_root, "digests"))
+    scored = session.written(digests.score_by_arrival(t.raw_reviews, _lexicon(t)), "scored-by-arrival")
+    first, last = t.raw_reviews.select(F.to_date(F.min("ingested_at")), F.to_date(F.max("ingested_at"))).first()
+    if first is not None:
+        table.run(scored, first, last)
+    return table.table()
+
+
+def sync_issue_tickets(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Bring the stored issue tickets, one per app and topic, up to date and write a message for each change."""
+    t = _t(spark, tables_dir)
+    table = tickets.TicketTable(spark, _run_dir(spark, table_root, "issue-tickets"))
+    table.sync(tickets.issue_tickets(_triage(t, keep=["app_id", "app_version", "ingested_at"]), t.app_releases))
+    return table.table()

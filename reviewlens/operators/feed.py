@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from .cleaning import CLEAN_REVIEWS_SQL, DROP_MISSING_TEXT_SQL
 from .rules import CLASSIFY_CATEGORY_SQL
 from ..functions.text import (hours_between, is_missing, is_whole, iso_utc_day,
-                              iso_utc_timestamp, parse_number, text_key, trim_ws)
+                              iso_utc_timestamp, parse_number, text_key, trim_ws, words)
 from ..session import written
 
 # Author names that stand for "no name".
@@ -299,6 +299,41 @@ def version_bug_share(ruled: DataFrame, releases: DataFrame) -> DataFrame:
                     "bug_reviews", "bug_share", "prev_bug_share"))
 
 
+# Weeks that a word's use is compared with, and the least likelihood ratio to report:
+# chance alone gives it to one word in ten thousand.
+WORD_WEEKS, WORD_SCORE = 4, 15.13
+
+
+def emerging_words(clean: DataFrame, weeks: int = WORD_WEEKS, least: float = WORD_SCORE) -> DataFrame:
+    """Per app and week, words in a larger share of reviews than in the ``weeks``
+    before, by a log-likelihood ratio of ``least`` or more.
+
+    Reviews are reduced to counts for each app, week and word at once; all
+    comparisons are made between these counts."""
+    monday = F.date_trunc("week", iso_utc_day("review_timestamp")).cast("date")
+    found = F.array_distinct(F.filter(words(), lambda w: ~w.rlike(r"\p{Nd}")))
+    dated = clean.select("app_id", monday.alias("week"), found.alias("words")).where(F.col("week").isNotNull())
+    number = F.datediff("week", F.lit("1970-01-05").cast("date")) / 7
+
+    def before(*keys: str):
+        return Window.partitionBy("app_id", *keys).orderBy(number).rangeBetween(-weeks, -1)
+    totals = dated.groupBy("app_id", "week").agg(F.count(F.lit(1)).alias("week_reviews"))
+    totals = totals.withColumn("before_reviews", F.coalesce(F.sum("week_reviews").over(before()), F.lit(0)))
+    used = dated.select("app_id", "week", F.explode("words").alias("word")).groupBy("app_id", "week", "word").agg(F.count(F.lit(1)).alias("reviews"))
+    used = used.withColumn("before", F.coalesce(F.sum("reviews").over(before("word")), F.lit(0)))
+    both = used.join(totals, ["app_id", "week"]).where("before_reviews > 0 and reviews * before_reviews > before * week_reviews")
+
+    rows = [("reviews", "week_reviews"), ("before", "before_reviews")]
+    total = F.col("week_reviews") + F.col("before_reviews")
+    with_word = F.col("reviews") + F.col("before")
+    score = F.lit(0.0)
+    for n, all_ in rows:
+        for seen, column in ((F.col(n), with_word), (F.col(all_) - F.col(n), total - with_word)):
+            score = score + F.when(seen > 0, seen * F.log(seen * total / (F.col(all_) * column))).otherwise(0.0)
+    return both.withColumn("score", 2 * score).where(F.col("score") >= least).select(
+        "app_id", "week", "word", "reviews", "week_reviews", "before", "before_reviews", "score")
+
+
 SPIKE_MIN_BUGS = 5
 SPIKE_FACTOR = 3.0
 SPIKE_BASELINE_DAYS = 7
