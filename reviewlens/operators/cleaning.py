@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import is_missing
+from ..functions.text import is_missing, text_key
 
 # Columns the labelling and scoring steps read.
 REQUIRED_COLUMNS = ["review_text", "review_id", "rating", "thumbs_up"]
@@ -76,12 +76,14 @@ def load_clean_reviews(raw: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def cleaning_counts(raw: DataFrame) -> DataFrame:
-    """rows_in, rows_with_text and rows_out (distinct texts) in one pass."""
+    """rows_in, rows_with_text and rows_out (distinct texts) in one pass.
+
+    Texts are counted by their hash, so no text is shuffled."""
     has_text = ~is_missing("review_text")
     return raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count(F.when(has_text, F.lit(1))).alias("rows_with_text"),
-        F.count_distinct(F.when(has_text, F.col("review_text"))).alias("rows_out"),
+        F.count_distinct(*[F.when(has_text, h) for h in text_key()]).alias("rows_out"),
     )
 
 
