@@ -13,7 +13,7 @@ from reviewlens.llm.exchange import Batches
 from reviewlens.llm.lexicon import Adam, Lexicon, labelled_sample
 from reviewlens.llm.texts import LOWER_CODES, Slice, joined, mix, slices
 
-SPAN, STRIDE = 32, 24
+SPAN, STRIDE = 32, 16
 HIDDEN, WORD_SIZE, LETTER_SIZE, LETTER_ROWS = 8, 6, 6, 1 << 16
 BLOCK = 4096
 BATCH = 64
