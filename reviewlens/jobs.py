@@ -542,3 +542,8 @@ def sync_issue_tickets(spark: SparkSession, tables_dir: str, table_root: str | N
     table = tickets.TicketTable(spark, _run_dir(spark, table_root, "issue-tickets"))
     table.sync(tickets.issue_tickets(_triage(t, keep=["app_id", "app_version", "ingested_at"]), t.app_releases))
     return table.table()
+
+
+def suggest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft answers: for each unanswered review, the developer's answer to the most similar one of the same app."""
+    return similarity.suggest_answers(feed.latest_versions(_t(spark, tables_dir).raw_reviews))

@@ -1,6 +1,8 @@
 import itertools
+import random
 import re
 
+from reviewlens.operators import similarity
 from reviewlens.operators.graph import connected_components
 from reviewlens.operators.similarity import near_duplicate_pairs
 
@@ -63,3 +65,24 @@ def test_near_duplicates_recall_against_exact_join(spark, sf01):
     assert set(got) <= set(truth)
     assert len(got) >= 0.9 * len(truth)
     assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
+
+
+def test_suggested_answers_are_those_of_the_closest_reviews(spark):
+    """Reviews and answers are made up for the test."""
+    pick, rows = random.Random(6), []
+    vocabulary = "the game crashes when I open shop menu after last update please fix ads video sound login".split()
+    for i in range(900):
+        text = pick.choice([None, "N/A", "!!", "Crashes, crashes!", *[" ".join(pick.sample(vocabulary, pick.randrange(2, 8))) for _ in range(12)]])
+        rows.append((f"r{i}", pick.choice("AB"), text, pick.choice([None, None, "N/A", f"answer {i}"])))
+    latest = spark.createDataFrame(rows, "review_id string, app_id string, review_text string, developer_response string")
+    known = {r[0]: (r[1], frozenset(re.findall(r"\w+", r[2].lower())), r[3]) for r in rows if r[2] not in (None, "N/A", "!!")}
+    answered = {i: x for i, x in known.items() if x[2] not in (None, "N/A")}
+    alike = lambda a, b: len(a & b) / len(a | b)
+    best = {i: max((alike(words, w) for a, w, _ in answered.values() if a == app), default=0) for i, (app, words, _) in known.items() if i not in answered}
+    got = {r.review_id: r for r in similarity.suggest_answers(latest).collect()}
+    wanted = {i for i, x in best.items() if x >= 0.5}
+    assert set(got) <= wanted and len(got) >= 0.95 * len(wanted) > 100
+    for i, r in got.items():
+        app, words, answer = answered[r.answered_review_id]
+        assert (r.app_id, r.answer) == (app, answer) == (known[i][0], answer) and r.similarity == alike(words, known[i][1])
+    assert sum(r.similarity == best[i] for i, r in got.items()) >= 0.95 * len(got)
