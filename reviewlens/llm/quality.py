@@ -28,13 +28,13 @@ TESTS = {
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
-    """COUNTS of each whole text behind the columns of docs other than text; null has no words.
+    """COUNTS of each whole text behind the other columns of docs, in place of columns of these names; null has no words.
 
     word_chars: code points in words; n_symbols: characters of #*$%&|<>;
     n_dup_lines: lines with a word that equal an earlier line; n_repeat_words:
     words in windows of eight that the text holds twice or more.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", *COUNTS)]
 
     def counted(batches: Batches) -> Batches:
         for batch in batches:
@@ -59,7 +59,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
                 rows = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), *(pa.array(c.astype(np.int64)) for c in counts)], names=[*others, *COUNTS])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), *(f"{c} long" for c in COUNTS)])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in others), *(f"{c} long" for c in COUNTS)])
     return docs.select(*others, "text").mapInArrow(counted, schema)
 
 
@@ -68,7 +68,14 @@ def at_most(k: int, n: int, share: float) -> float:
     if k >= n:
         return 1.0
     term = lambda i: exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(share) + (n - i) * log(1 - share))
-    return min(1.0, sum(map(term, range(k + 1))))
+    likeliest, total = min(k, int((n + 1) * share)), 0.0
+    # Terms fall off on both sides of the likeliest number, so a few about the root of n are all that count.
+    for side in (range(likeliest, -1, -1), range(likeliest + 1, k + 1)):
+        for i in side:
+            total += (more := term(i))
+            if more < 1e-17 * total:
+                break
+    return min(1.0, total)
 
 
 def certified_cutoffs(good: dict[tuple[str, str], list[int]], risk: float, doubt: float) -> dict[tuple[str, str], float]:

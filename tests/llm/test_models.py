@@ -1,6 +1,7 @@
 """Held-out accuracy and bounds of the learning operators, on invented languages and insults."""
 
 import random
+from math import comb
 
 import numpy as np
 import pytest
@@ -127,3 +128,15 @@ def test_neighbours_in_many_small_lists(spark):
             assert len(got[q]) == k
             hits += len(got[q] & set(best))
         assert hits >= least * k * len(got)
+
+
+def test_chance_of_few_hits():
+    plain = lambda k, n, p: sum(comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
+    for k, n, p in ((0, 1, 0.01), (0, 700, 0.01), (3, 700, 0.01), (12, 700, 0.01), (699, 700, 0.01), (40, 60, 0.5)):
+        assert at_most(k, n, p) == pytest.approx(plain(k, n, p), rel=1e-9)
+    assert at_most(10**7, 10**9, 0.01) == pytest.approx(0.5, abs=1e-3)
+
+
+def test_columns_named_like_counts_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", None)], "doc_id int, text string, n_words string, n_symbols int")
+    assert with_text_counts(docs).first().asDict() == {"doc_id": 1, "n_words": 2, "word_chars": 2, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0}
