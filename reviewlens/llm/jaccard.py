@@ -63,9 +63,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     smallest doc_id of the group), one row for each doc_id.  Words are compared
     with A-Z lower-cased.  Texts with fewer words than a shingle are one
     shingle; null and wordless ones have none and stay alone.  Of rows with the
-    same doc_id the one with the largest set counts.
+    same doc_id the one with the longest text counts.
     """
-    docs = docs.select("doc_id", "text")
+    docs = one_text_each(docs.select("doc_id", "text"))
     corpus = Corpus(docs, LOWER_CODES)
 
     def digests(batches: Batches) -> Batches:
@@ -125,10 +125,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return sets.join(member, equal, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """docs (doc_id, text) with the longest text of each doc_id; texts move only if there is something to choose."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return docs.groupBy("doc_id").agg(F.max_by("text", F.struct(F.coalesce(F.octet_length("text"), F.lit(-1)), "text")).alias("text"))
+
+
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Rows of docs without those that are near copies of a smaller doc_id; one row for each doc_id."""
+    """Rows of docs without those that are near copies of a smaller doc_id; one row for each doc_id, that with the longest text."""
     kept = near_duplicate_groups(docs, width, percent).where("component_id = doc_id").select("doc_id")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("text")), F.desc("text")))
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns, turn.alias("turn of row")).where(F.col("turn of row") == 1).select(*docs.columns)
 
 

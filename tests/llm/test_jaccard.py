@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from reviewlens.llm.jaccard import near_duplicate_groups
+from reviewlens.llm.jaccard import near_duplicate_groups, one_of_each_group
 
 
 def plain(rows, width, percent):
@@ -50,3 +50,12 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a b c d e f g", 1, "k"), (1, "a b c d e f g", 1, "k"), (2, "a b c d e f g", None, None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, got)) == [(1, 3, 1), (2, 3, 1)]
+
+
+def test_the_longest_text_of_a_doc_id_counts(spark, invented):
+    a, b = " ".join(invented(1, 40)), " ".join(invented(2, 60))
+    rows = [(1, a), (2, b), (3, a), (3, b + " more"), (3, None), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = near_duplicate_groups(docs, 3, 90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 2), (3, 2), (4, 4)]
+    assert sorted(map(tuple, one_of_each_group(docs, 3, 90).collect())) == [(1, a), (2, b), (4, "")]
