@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from reviewlens.llm.exchange import Batches
 
 #: How byte-level vocabularies split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-WORDS_KEPT = 200_000
+WORDS_KEPT, STATES_KEPT = 500_000, 200_000
 BATCH_ROWS = 1000
 
 
@@ -35,8 +36,7 @@ class Automaton:
     other.  Each merge of u and v, in order, then adds a gadget: behind u the arc
     v goes, and a new arc uv leads from wherever u could start to a state that
     continues as v's did.  A gadget is kept as what it inherits (parts) rather
-    than as copies of its arcs, of which a full table would have billions; an
-    arc is looked up in the gadgets once and then read from the table arcs.
+    than as copies of its arcs, of which there would be billions.
     """
 
     labels: list[bytes]
@@ -44,15 +44,13 @@ class Automaton:
     order: list[int]
     parts: list[tuple[int, int]]
     merged: dict[tuple[int, int], int]
-    longest: int
-    arcs: dict[tuple[int, int], bool] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> Automaton:
         letters = byte_letters()
         spelled = {token: bytes(letters[c] for c in token) for token in vocabulary}
         size = max(vocabulary.values()) + 1
-        made = cls([b""] * size, {}, [0] * size, [(-1, -1)] * size, {}, 1)
+        made = cls([b""] * size, {}, [0] * size, [(-1, -1)] * size, {})
         for token, i in vocabulary.items():
             if len(spelled[token]) == 1:
                 made.labels[i], made.ids[spelled[token]] = spelled[token], i
@@ -64,7 +62,6 @@ class Automaton:
         self.merged[u, v] = turn
         if not self.labels[uv]:
             self.labels[uv], self.ids[label], self.order[uv], self.parts[uv] = label, uv, turn, (u, v)
-            self.longest = max(self.longest, len(label))
 
     def leads(self, last: int, token: int) -> bool:
         """Whether the state after last has an arc for token, by undoing the gadgets from the latest."""
@@ -80,43 +77,74 @@ class Automaton:
             else:
                 return True
 
+
+class Table:
+    """Deterministic form of the automaton over bytes: state + byte leads to the next state.
+
+    A state holds every token that the bytes read so far can still be inside
+    of, each with the token before it.  Whatever has been read has exactly one
+    path, so exactly one token can end there: the state's last.  States are made
+    when they are first reached, as all of them would be too many.  They are
+    numbered in steps of 256, which leaves room for the byte.
+    """
+
+    def __init__(self, automaton: Automaton):
+        self.automaton, self.sizes = automaton, [len(label) for label in automaton.labels]
+        self.open = {token[:end] for token in automaton.ids for end in range(1, len(token))}
+        self.reset()
+
+    def reset(self) -> None:
+        self.steps: dict[int, int] = {}
+        self.arcs: dict[tuple[int, int], bool] = {}
+        self.inside: list[tuple[tuple[int, bytes], ...]] = [((-1, b""),)]
+        self.last, self.numbers = [-1], {self.inside[0]: 0}
+
+    def step(self, place: int) -> int:
+        """Fills in one place of the table."""
+        ids, arcs, inside, ended = self.automaton.ids, self.arcs, [], -1
+        for before, begun in self.inside[place >> 8]:
+            begun += bytes((place & 255,))
+            if (token := ids.get(begun)) is not None and ended < 0:
+                if before < 0 or (arcs[before, token] if (before, token) in arcs else arcs.setdefault((before, token), self.automaton.leads(before, token))):
+                    ended = token
+            if begun in self.open:
+                inside.append((before, begun))
+        state = (*inside, (ended, b""))
+        if (number := self.numbers.get(state)) is None:
+            number = self.numbers[state] = len(self.inside)
+            self.inside.append(state)
+            self.last.append(ended)
+        self.steps[place] = number << 8
+        return number << 8
+
     def encode(self, word: bytes) -> list[int]:
-        """Labels of the only path that spells word.
-
-        Takes the longest arc that fits and steps back at a dead end.  A prefix
-        has one path only, so a place that failed once is not tried again.
-        """
-        ids, arcs, size = self.ids, self.arcs, len(word)
-        path, ends, at, end, dead = [], [], 0, min(size, self.longest), set()
-        while at < size:
-            last = path[-1] if path else -1
-            while end > at:
-                if (token := ids.get(word[at:end])) is not None and end not in dead:
-                    if last < 0 or (arcs[last, token] if (last, token) in arcs else arcs.setdefault((last, token), self.leads(last, token))):
-                        break
-                end -= 1
-            if end > at:
-                path.append(token)
-                ends.append(at)
-                at, end = end, min(size, end + self.longest)
-            else:
-                dead.add(at)
-                path.pop()
-                at, end = ends.pop(), at - 1
-        return path
+        """Reads word once, then follows the last tokens back from its end."""
+        if len(self.inside) >= STATES_KEPT:
+            self.reset()
+        state, states, steps = 0, [], self.steps
+        for byte in word:
+            place = state + byte
+            state = steps[place] if place in steps else self.step(place)
+            states.append(state)
+        ids, at, last, sizes = [], len(word), self.last, self.sizes
+        while at:
+            token = last[states[at - 1] >> 8]
+            ids.append(token)
+            at -= sizes[token]
+        return ids[::-1]
 
 
 class Encoded(dict):
     """Ids of words as little-endian 32-bit integers, made when first asked for."""
 
     def __init__(self, automaton: Automaton):
-        self.automaton = automaton
+        self.table = Table(automaton)
+        self.spelled = [i.to_bytes(4, "little") for i in range(len(automaton.labels))]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
-            self.automaton.arcs.clear()
-        ids = self[word] = np.array(self.automaton.encode(word.encode()), "<u4").tobytes()
+        ids = self[word] = b"".join(map(self.spelled.__getitem__, self.table.encode(word.encode())))
         return ids
 
 
@@ -132,8 +160,9 @@ class Codec:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in held["model"]["merges"]]
         return cls(Automaton.compile(held["model"]["vocab"], merges), {t["content"]: t["id"] for t in held["added_tokens"]})
 
-    def encoder(self) -> callable:
-        """A function from text to the bytes of its ids."""
+    @cached_property
+    def encode(self) -> Callable[[str], bytes]:
+        """From text to the bytes of its ids; a worker process keeps it, with its table, from task to task."""
         words, split = Encoded(self.automaton), regex.compile(SPLIT)
         special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         apart = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -145,8 +174,9 @@ class Codec:
 
         return encode
 
-    def decoder(self) -> callable:
-        """A function from the bytes of ids to text."""
+    @cached_property
+    def decode(self) -> Callable[[bytes], str]:
+        """From the bytes of ids to text."""
         letters = byte_letters()
         labels = dict(enumerate(self.automaton.labels))
         labels |= {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t, i in self.special.items()}
@@ -164,7 +194,7 @@ def with_tokens(docs: DataFrame, path: str) -> DataFrame:
     codec = spark.sparkContext.broadcast(Codec.read(spark, path))  # as large as the vocabulary
 
     def coded(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encode, decode = codec.value.encoder(), codec.value.decoder()
+        encode, decode = codec.value.encode, codec.value.decode
         for whole in batches:
             for low in range(0, len(whole), BATCH_ROWS):
                 batch = whole.slice(low, BATCH_ROWS)
