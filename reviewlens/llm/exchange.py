@@ -6,7 +6,9 @@ of their id.  A slice sends its items as one row for each bucket of hash
 values, so a shuffled item takes little more than its key.  A bucket sees
 every document that holds an item and answers with one byte for each.  The
 answers go back to the slice, which finds its items again by hashing its texts
-once more.  The numbers of slices and buckets follow the size of the text, so
+once more.  An item that a part of a slice holds many times is sent once, with
+a mark that sums it up, so one that stands in every document is as many items
+as there are parts.  The numbers of slices and buckets follow the size of the text, so
 the memory that one takes does not.
 """
 
@@ -55,7 +57,7 @@ class Corpus:
 
     def parts(self, table: pa.Table, answers: pa.Table | None = None) -> Iterator[Part]:
         """The same parts in the same order each time."""
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start").combine_chunks()
         replies: dict[int, list] = {}
         if answers is not None and len(answers):
             for part, *reply in zip(*(answers[c].to_pylist() for c in ("part", "kind", "bucket")), answers["codes"]):
@@ -148,6 +150,19 @@ def answered(packed: DataFrame, key_type: type, kind: int, judge: Callable[[np.n
     return packed.groupBy("bucket").applyInArrow(one_bucket, ANSWERS)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each different hash, in rising order, and which of these each item belongs to."""
+    order = np.argsort(hashes)
+    turn = np.ones(len(order), bool)
+    turn[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    starts, leads = np.flatnonzero(turn), np.zeros(len(order), bool)
+    first = np.minimum.reduceat(order, starts) if len(order) else order
+    leads[first] = True
+    of = np.empty(len(order), np.int64)
+    of[order] = (np.cumsum(leads) - 1)[first][np.cumsum(turn) - 1]
+    return np.flatnonzero(leads), of
+
+
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order that puts equal keys together, the start of each group there, and the group of each place."""
     order = np.argsort(keys, kind="stable")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from reviewlens.llm.exchange import Batches, Corpus, Part, answered, groups
+from reviewlens.llm.exchange import Batches, Corpus, Part, answered, distinct, groups
 from reviewlens.llm.texts import LOWER_CODES, Slice, joined, slices, window_hashes
 from reviewlens.operators.graph import connected_components
 from reviewlens.session import written
@@ -85,12 +85,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     def items(part: Part) -> tuple[np.ndarray, ...]:
         values, bounds = shingle_sets(part.texts, width)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        return owner, values, values.astype(np.uint32), np.zeros(len(values), np.uint8)
+        first, of = distinct(values)
+        holders = np.minimum(np.bincount(of, minlength=len(first)), 255)
+        return owner[first], values[first], values[first].astype(np.uint32), holders
 
-    def frequency(keys: np.ndarray, _: np.ndarray, __: np.ndarray) -> np.ndarray:
-        """0 for a shingle of one document, else a class that rises with the number of documents."""
+    def frequency(keys: np.ndarray, _: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """0 for a shingle of one document, else a class that rises with the number of documents.
+
+        A part counts for 255 documents at most.  The classes only say in which
+        order all sets take their shingles, and any common order is right.
+        """
         order, starts, group = groups(keys)
-        sizes = np.diff(np.append(starts, len(keys)))
+        sizes = np.add.reduceat(holders[order], starts, dtype=np.int64)
         codes = np.empty(len(keys), np.uint8)
         codes[order] = np.ceil(4 * np.log2(sizes)).astype(np.uint8)[group]
         return codes
@@ -102,7 +108,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         rows, seen = [], set()
         for part in corpus.parts(texts, answers):
             values, bounds = shingle_sets(part.texts, width)
-            codes = corpus.find(part, 0, values)
+            first, of = distinct(values)
+            codes = corpus.find(part, 0, values[first])[of]
             for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
                 own, code, n = values[low:high], codes[low:high], int(high - low)
                 spare = n - -(-percent * n // 100)

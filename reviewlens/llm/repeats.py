@@ -6,11 +6,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reviewlens.llm.exchange import Corpus, Part, answered, groups
+from reviewlens.llm.exchange import Corpus, Part, answered, distinct, groups
 from reviewlens.llm.texts import joined
 from reviewlens.session import written
 
 HITS, REPEATS = 0, 1
+ANCHOR, SHARED = 1, 2
+
+
+def later(part: Part, owner: np.ndarray, first: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Whether each window was first in a document of the part with a smaller doc_id."""
+    ids = part.ids[owner]
+    return ids > ids[first][of]
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -32,14 +39,18 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def blocks(part: Part) -> tuple[np.ndarray, ...]:
         hashes, at, owner = part.texts.windows(half)
-        return owner, hashes, hashes.astype(np.uint32), (at - part.texts.first[owner]) % half == 0
+        first, of = distinct(hashes)
+        marks = np.zeros(len(first), np.uint8)
+        marks[of[(at - part.texts.first[owner]) % half == 0]] = ANCHOR
+        marks[of[later(part, owner, first, of)]] |= SHARED
+        return owner[first], hashes[first], hashes[first].astype(np.uint32), marks
 
-    def hit(keys: np.ndarray, ids: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    def hit(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
         order, starts, group = groups(keys)
-        ids = ids[order]
-        shared = (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)) & (np.maximum.reduceat(anchors[order], starts) > 0)
+        ids, marks = ids[order], np.bitwise_or.reduceat(marks[order], starts)
+        shared = (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)) | (marks & SHARED > 0)
         codes = np.empty(len(keys), np.uint8)
-        codes[order] = shared[group]
+        codes[order] = (shared & (marks & ANCHOR > 0))[group]
         return codes
 
     hits = written(answered(corpus.ask(blocks), np.uint32, HITS, hit), "anchor-hits")
@@ -48,7 +59,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         """Hash, first word and text of each full window with a hit inside."""
         hashes, at, owner = part.texts.windows(half)
         before = np.zeros(len(part.texts.hashes) + 1, np.int64)
-        before[at + 1] = corpus.find(part, HITS, hashes)
+        first, of = distinct(hashes)
+        before[at + 1] = corpus.find(part, HITS, hashes[first])[of]
         before = np.cumsum(before)
         hashes, at, owner = part.texts.windows(window)
         near = before[at + window - half + 1] > before[at]
@@ -56,7 +68,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def candidates(part: Part) -> tuple[np.ndarray, ...]:
         hashes, _, owner = extended(part)
-        return owner, hashes, joined(hashes, hashes), np.zeros(len(hashes), np.uint8)
+        first, _ = distinct(hashes)
+        return owner[first], hashes[first], joined(hashes[first], hashes[first]), np.zeros(len(first), np.uint8)
 
     def repeat(keys: np.ndarray, ids: np.ndarray, _: np.ndarray) -> np.ndarray:
         order, starts, group = groups(keys)
@@ -71,9 +84,10 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for part in corpus.parts(texts, answers):
             own = part.texts
             gone = np.zeros(len(own.hashes) + 1, np.int64)
-            if any(kind == REPEATS for kind, *_ in part.answers):
-                hashes, at, _ = extended(part)
-                at = at[corpus.find(part, REPEATS, hashes) > 0]
+            if part.answers:
+                hashes, at, owner = extended(part)
+                first, of = distinct(hashes)
+                at = at[(corpus.find(part, REPEATS, hashes[first])[of] > 0) | later(part, owner, first, of)]
                 gone[at] += 1
                 gone[at + window] -= 1
             gone = np.cumsum(gone)[:-1] > 0

@@ -44,6 +44,12 @@ def test_empty_table_and_other_columns(spark):
     assert without_repeated_passages(spark.createDataFrame([(1, "x y", 2, "b")], schema)).first().n_words == 2
 
 
+def test_a_row_without_id_counts_as_the_first(spark, invented):
+    passage = " ".join(invented(8, 60))
+    got = without_repeated_passages(spark.createDataFrame([(4, passage), (None, passage), (9, passage)], "doc_id long, text string"))
+    assert sorted(r.n_removed for r in got.collect()) == [0, 60, 60]
+
+
 def test_window_hash_depends_on_the_words_alone():
     words = np.arange(1, 200, dtype=np.uint64)
     whole, part = window_hashes(words, 50), window_hashes(words[30:90], 50)
