@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from reviewlens.session import written
+
+HOT_LINES = 100_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,7 +42,8 @@ def without_common_lines(docs: DataFrame, min_length: int = 20, min_docs: int =
     lower-cased; those under min_length code points always stay.  Only a
     128-bit hash, the document and the position of each line are shuffled to
     count and to find lines; each text moves once, to meet the positions that it
-    loses.
+    loses.  The most frequent lines, fewer than HOT_LINES, are found without a
+    shuffle, so one that stands in every document is not one task's work.
 
     Returns all columns of docs with the kept text, and n_lines (before
     dropping) and n_dropped, which replace columns of these names.  Null and
@@ -50,8 +54,12 @@ def without_common_lines(docs: DataFrame, min_length: int = 20, min_docs: int =
     split = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.split(text, "\n", -1).alias("lines"))
     key = split.select("doc_id", "text_key", F.posexplode("lines").alias("pos", "line")).select("doc_id", "text_key", "pos", line_key(F.col("line")).alias("key"))
     lines = key.where(F.char_length("key") >= min_length).select("doc_id", "text_key", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-    common = lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
-    lost = lines.join(common, ["h1", "h2"]).where("doc_id <> keeper")
+    common = written(lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs), "common-lines")
+    # Fewer than HOT_LINES lines can each have more than this part of the sum.
+    hot = F.col("n") > (common.agg(F.sum("n")).first()[0] or 0) / HOT_LINES
+    lines = lines.join(F.broadcast(common.where(hot).select("h1", "h2", F.col("keeper").alias("hot_keeper"))), ["h1", "h2"], "left")
+    lines = lines.withColumn("h1", F.when(F.col("hot_keeper").isNull(), F.col("h1")).otherwise(F.xxhash64("doc_id", "pos")))
+    lost = lines.join(common.where(~hot).select("h1", "h2", "keeper"), ["h1", "h2"], "left").where(F.coalesce("hot_keeper", "keeper") != F.col("doc_id"))
     lost = lost.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("pos")).alias("lost"))
 
     whole = docs.select(F.col("doc_id").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n", -1).alias("lines"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))

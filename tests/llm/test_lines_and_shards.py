@@ -3,14 +3,18 @@ import random
 from collections import defaultdict
 
 import duckdb
+import pytest
 
+from reviewlens.llm import line_dedup
 from reviewlens.llm.line_dedup import WITHOUT_COMMON_LINES_SQL, without_common_lines
 from reviewlens.llm.sharding import balanced_shards
 
 SCHEMA = "doc_id long, text string, row int, n_lines string"
 
 
-def test_common_lines_equal_the_statement(spark):
+@pytest.mark.parametrize("hot_lines", [2, 100_000])
+def test_common_lines_equal_the_statement(spark, monkeypatch, hot_lines):
+    monkeypatch.setattr(line_dedup, "HOT_LINES", hot_lines)
     pick = random.Random(4)
     lines = ["short", "", "  ", "A line that many documents hold", "a LINE that many documents hold \t", "Überall dieselbe lange Zeile hier", "überall dieselbe lange Zeile hier", *(f"a longer line with number {i}" for i in range(30))]
     rows = [(i, "\n".join(pick.choices(lines, k=pick.randrange(1, 9))), i, "x") for i in range(60)] + [(100, None, 1, "x"), (101, "", 1, None), (102, "\n\n", 1, "x"), (103, "\n".join(lines * 50), 1, "x")]
