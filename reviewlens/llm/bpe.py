@@ -16,7 +16,7 @@ from reviewlens.llm.exchange import Batches
 
 #: How byte-level vocabularies split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-WORDS_KEPT, STATES_KEPT = 500_000, 200_000
+WORDS_KEPT, STATES_KEPT = 300_000, 200_000
 BATCH_ROWS = 1000
 
 
@@ -82,7 +82,8 @@ class Table:
     """Deterministic form of the automaton over bytes: state + byte leads to the next state.
 
     A state holds every token that the bytes read so far can still be inside
-    of, each with the token before it.  Whatever has been read has exactly one
+    of, each as one number: the token before it, then 32 bits for what has been
+    read of it.  Whatever has been read has exactly one
     path, so exactly one token can end there: the state's last.  States are made
     when they are first reached, as all of them would be too many.  They are
     numbered in steps of 256, which leaves room for the byte.
@@ -90,26 +91,27 @@ class Table:
 
     def __init__(self, automaton: Automaton):
         self.automaton, self.sizes = automaton, [len(label) for label in automaton.labels]
-        self.open = {token[:end] for token in automaton.ids for end in range(1, len(token))}
+        self.begun = [b"", *{token[:end] for token in automaton.ids for end in range(1, len(token))}]
+        self.open = {begun: i for i, begun in enumerate(self.begun)}
         self.reset()
 
     def reset(self) -> None:
         self.steps: dict[int, int] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.inside: list[tuple[tuple[int, bytes], ...]] = [((-1, b""),)]
+        self.inside: list[tuple[int, ...]] = [(-1 << 32,)]
         self.last, self.numbers = [-1], {self.inside[0]: 0}
 
     def step(self, place: int) -> int:
         """Fills in one place of the table."""
         ids, arcs, inside, ended = self.automaton.ids, self.arcs, [], -1
-        for before, begun in self.inside[place >> 8]:
-            begun += bytes((place & 255,))
+        for held in self.inside[place >> 8]:
+            before, begun = held >> 32, self.begun[held & 0xFFFFFFFF] + bytes((place & 255,))
             if (token := ids.get(begun)) is not None and ended < 0:
                 if before < 0 or (arcs[before, token] if (before, token) in arcs else arcs.setdefault((before, token), self.automaton.leads(before, token))):
                     ended = token
             if begun in self.open:
-                inside.append((before, begun))
-        state = (*inside, (ended, b""))
+                inside.append(before << 32 | self.open[begun])
+        state = (*inside, ended << 32)
         if (number := self.numbers.get(state)) is None:
             number = self.numbers[state] = len(self.inside)
             self.inside.append(state)
