@@ -86,3 +86,16 @@ def test_suggested_answers_are_those_of_the_closest_reviews(spark):
         app, words, answer = answered[r.answered_review_id]
         assert (r.app_id, r.answer) == (app, answer) == (known[i][0], answer) and r.similarity == alike(words, known[i][1])
     assert sum(r.similarity == best[i] for i, r in got.items()) >= 0.95 * len(got)
+
+
+def test_sets_that_are_not_similar_enough_are_ruled_out_where_they_meet(spark):
+    pick = random.Random(4)
+    common, rare = [pick.getrandbits(63) for _ in range(12)], lambda n: [pick.getrandbits(63) for _ in range(n)]
+    sets = {i: common + rare(12) for i in range(300)}  # every two share a third of their elements
+    sets |= {1000 + i: sets[i][:-1] + rare(1) for i in range(50)}
+    frame = spark.createDataFrame(list(sets.items()), "id long, h array<long>")
+    for share, bands, rows in similarity.ANSWER_SEARCHES:
+        likely = similarity.likely_pairs(frame, frame, share, bands, rows, ordered=True).distinct().count()
+        assert 45 <= likely < 0.1 * 350 * 349 / 2  # over half of all pairs share a key in the widest search
+        found = {(r.a, r.b): r.similarity for r in similarity.similar_sets(frame, frame, share, bands, rows, ordered=True).collect()}
+        assert len(found) >= 45 and all(b == a + 1000 and x == 23 / 25 for (a, b), x in found.items())
