@@ -94,7 +94,7 @@ def test_sets_that_are_not_similar_enough_are_ruled_out_where_they_meet(spark):
     sets = {i: common + rare(12) for i in range(300)}  # every two share a third of their elements
     sets |= {1000 + i: sets[i][:-1] + rare(1) for i in range(50)}
     frame = spark.createDataFrame(list(sets.items()), "id long, h array<long>")
-    for share, bands, rows in similarity.ANSWER_SEARCHES:
+    for share, bands, rows in [*similarity.ANSWER_SEARCHES, (0.8, similarity.LSH_BANDS, similarity.LSH_ROWS)]:
         likely = similarity.likely_pairs(frame, frame, share, bands, rows, ordered=True).distinct().count()
         assert 45 <= likely < 0.1 * 350 * 349 / 2  # over half of all pairs share a key in the widest search
         found = {(r.a, r.b): r.similarity for r in similarity.similar_sets(frame, frame, share, bands, rows, ordered=True).collect()}
