@@ -97,17 +97,16 @@ class Table:
 
     def reset(self) -> None:
         self.steps: dict[int, int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
         self.inside: list[tuple[int, ...]] = [(-1 << 32,)]
         self.last, self.numbers = [-1], {self.inside[0]: 0}
 
     def step(self, place: int) -> int:
         """Fills in one place of the table."""
-        ids, arcs, inside, ended = self.automaton.ids, self.arcs, [], -1
+        ids, inside, ended = self.automaton.ids, [], -1
         for held in self.inside[place >> 8]:
             before, begun = held >> 32, self.begun[held & 0xFFFFFFFF] + bytes((place & 255,))
             if (token := ids.get(begun)) is not None and ended < 0:
-                if before < 0 or (arcs[before, token] if (before, token) in arcs else arcs.setdefault((before, token), self.automaton.leads(before, token))):
+                if before < 0 or self.automaton.leads(before, token):
                     ended = token
             if begun in self.open:
                 inside.append(before << 32 | self.open[begun])
