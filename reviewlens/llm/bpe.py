@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.llm.exchange import Batches
 
 #: How byte-level vocabularies split text into words.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\p{White_Space}\p{L}\p{N}]+|[\p{White_Space}]+(?![^\p{White_Space}])|[\p{White_Space}]+"
 WORDS_KEPT, STATES_KEPT = 300_000, 200_000
 BATCH_ROWS = 1000
 
@@ -27,6 +28,21 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """Splits texts into words as SPLIT says.
+
+    Python's own expressions do this in half the time if each class is spelled
+    out, but only while all its characters are below U+10000.
+    """
+    low = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def members(kind: re.Match) -> str:
+        return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind[0]}+", low))
+
+    spelled, whole = re.compile(re.sub(r"\\p\{\w+\}", members, SPLIT)).findall, regex.compile(SPLIT).findall
+    return lambda text: spelled(text) if text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text) else whole(text)
+
+
 @dataclass
 class Automaton:
     """Accepts exactly the token sequences that the merges make.
@@ -78,6 +94,17 @@ class Automaton:
                 return True
 
 
+class Steps(dict):
+    """Places of a table, each filled in by make when it is first read."""
+
+    def __init__(self, make: Callable[[int], int]):
+        self.make = make
+
+    def __missing__(self, place: int) -> int:
+        made = self[place] = self.make(place)
+        return made
+
+
 class Table:
     """Deterministic form of the automaton over bytes: state + byte leads to the next state.
 
@@ -91,31 +118,37 @@ class Table:
 
     def __init__(self, automaton: Automaton):
         self.automaton, self.sizes = automaton, [len(label) for label in automaton.labels]
-        self.begun = [b"", *{token[:end] for token in automaton.ids for end in range(1, len(token))}]
-        self.open = {begun: i for i, begun in enumerate(self.begun)}
+        # Beginnings of tokens by number: where a byte leads, the token that is whole there, and whether longer ones go on.
+        begun = [b"", *{token[:end] for token in automaton.ids for end in range(1, len(token) + 1)}]
+        numbers = {begin: i for i, begin in enumerate(begun)}
+        self.after = {numbers[begin[:-1]] << 8 | begin[-1]: i for i, begin in enumerate(begun) if begin}
+        self.whole = [automaton.ids.get(begin, -1) for begin in begun]
+        self.open = bytearray(len(begun))
+        for place in self.after:
+            self.open[place >> 8] = 1
         self.reset()
 
     def reset(self) -> None:
-        self.steps: dict[int, int] = {}
+        self.steps = Steps(self.step)
         self.inside: list[tuple[int, ...]] = [(-1 << 32,)]
         self.last, self.numbers = [-1], {self.inside[0]: 0}
 
     def step(self, place: int) -> int:
-        """Fills in one place of the table."""
-        ids, inside, ended = self.automaton.ids, [], -1
+        """What stands in one place of the table."""
+        after, byte, inside, ended = self.after, place & 255, [], -1
         for held in self.inside[place >> 8]:
-            before, begun = held >> 32, self.begun[held & 0xFFFFFFFF] + bytes((place & 255,))
-            if (token := ids.get(begun)) is not None and ended < 0:
-                if before < 0 or self.automaton.leads(before, token):
-                    ended = token
-            if begun in self.open:
-                inside.append(before << 32 | self.open[begun])
+            if (begun := after.get((held & 0xFFFFFFFF) << 8 | byte)) is None:
+                continue
+            before, token = held >> 32, self.whole[begun]
+            if token >= 0 and ended < 0 and (before < 0 or self.automaton.leads(before, token)):
+                ended = token
+            if self.open[begun]:
+                inside.append(before << 32 | begun)
         state = (*inside, ended << 32)
         if (number := self.numbers.get(state)) is None:
             number = self.numbers[state] = len(self.inside)
             self.inside.append(state)
             self.last.append(ended)
-        self.steps[place] = number << 8
         return number << 8
 
     def encode(self, word: bytes) -> list[int]:
@@ -124,9 +157,7 @@ class Table:
             self.reset()
         state, states, steps = 0, [], self.steps
         for byte in word:
-            place = state + byte
-            state = steps[place] if place in steps else self.step(place)
-            states.append(state)
+            states.append(state := steps[state + byte])
         ids, at, last, sizes = [], len(word), self.last, self.sizes
         while at:
             token = last[states[at - 1] >> 8]
@@ -164,14 +195,14 @@ class Codec:
     @cached_property
     def encode(self) -> Callable[[str], bytes]:
         """From text to the bytes of its ids; a worker process keeps it, with its table, from task to task."""
-        words, split = Encoded(self.automaton), regex.compile(SPLIT)
+        words, split = Encoded(self.automaton), splitter()
         special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         apart = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
         def encode(text: str) -> bytes:
             if apart is None or not apart.search(text):
-                return b"".join(map(words.__getitem__, split.findall(text)))
-            return b"".join(special[part] if i % 2 else b"".join(map(words.__getitem__, split.findall(part))) for i, part in enumerate(apart.split(text)))
+                return b"".join(map(words.__getitem__, split(text)))
+            return b"".join(special[part] if i % 2 else b"".join(map(words.__getitem__, split(part))) for i, part in enumerate(apart.split(text)))
 
         return encode
 
@@ -179,9 +210,11 @@ class Codec:
     def decode(self) -> Callable[[bytes], str]:
         """From the bytes of ids to text."""
         letters = byte_letters()
-        labels = dict(enumerate(self.automaton.labels))
-        labels |= {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t, i in self.special.items()}
-        return lambda ids: b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        labels = np.full(max([len(self.automaton.labels) - 1, *self.special.values()]) + 1, b"", object)
+        labels[: len(self.automaton.labels)] = self.automaton.labels
+        for t, i in self.special.items():
+            labels[i] = bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
+        return lambda ids: b"".join(labels[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 def with_tokens(docs: DataFrame, path: str) -> DataFrame:

@@ -2,9 +2,10 @@ import os
 import random
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-from reviewlens.llm.bpe import with_tokens
+from reviewlens.llm.bpe import SPLIT, splitter, with_tokens
 
 
 def test_same_ids_and_text_as_the_tokenizers_library(spark):
@@ -18,3 +19,12 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
         assert r.decoded == known.decode(ids, skip_special_tokens=False)
     assert with_tokens(docs.where("false"), path).count() == 0
+
+
+def test_texts_split_alike_with_and_without_characters_from_10000_on():
+    split, pick = splitter(), random.Random(3)
+    low = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    pick.shuffle(low)
+    for text in ["".join(low), " ".join(low), "\n ".join(low), "it's  we'll\x1c\x85 12a", ""]:
+        assert split(text) == regex.findall(SPLIT, text)
+        assert split(text + " \U00010400𝟘😀") == [*regex.findall(SPLIT, text + " \U00010400"), "𝟘", "😀"]
