@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
-
-from reviewlens.llm.exchange import Batches
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: How byte-level vocabularies split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\p{White_Space}\p{L}\p{N}]+|[\p{White_Space}]+(?![^\p{White_Space}])|[\p{White_Space}]+"
 WORDS_KEPT, STATES_KEPT = 300_000, 200_000
-BATCH_ROWS = 1000
 
 
 def byte_letters() -> dict[str, int]:
@@ -81,15 +78,16 @@ class Automaton:
 
     def leads(self, last: int, token: int) -> bool:
         """Whether the state after last has an arc for token, by undoing the gadgets from the latest."""
+        merged, order, parts = self.merged.get, self.order, self.parts
         until = len(self.merged) + 1  # merges before this turn have been made
         while True:
-            if self.merged.get((last, token), until) < until:
+            if merged((last, token), until) < until:
                 return False
-            if self.order[last] > self.order[token]:
-                until, last = self.order[last], self.parts[last][1]
-            elif self.order[token]:
+            if order[last] > order[token]:
+                until, last = order[last], parts[last][1]
+            elif order[token]:
                 # The arc uv was made just after v had gone behind u.
-                until, token = self.order[token] + 1, self.parts[token][0]
+                until, token = order[token] + 1, parts[token][0]
             else:
                 return True
 
@@ -113,7 +111,8 @@ class Table:
     read of it.  Whatever has been read has exactly one
     path, so exactly one token can end there: the state's last.  States are made
     when they are first reached, as all of them would be too many.  They are
-    numbered in steps of 256, which leaves room for the byte.
+    numbered in steps of 256, which leaves room for the byte, and kept packed, as
+    there are many.
     """
 
     def __init__(self, automaton: Automaton):
@@ -130,13 +129,13 @@ class Table:
 
     def reset(self) -> None:
         self.steps = Steps(self.step)
-        self.inside: list[tuple[int, ...]] = [(-1 << 32,)]
+        self.inside = [array("q", [-1 << 32]).tobytes()]
         self.last, self.numbers = [-1], {self.inside[0]: 0}
 
     def step(self, place: int) -> int:
         """What stands in one place of the table."""
         after, byte, inside, ended = self.after, place & 255, [], -1
-        for held in self.inside[place >> 8]:
+        for held in array("q", self.inside[place >> 8]):
             if (begun := after.get((held & 0xFFFFFFFF) << 8 | byte)) is None:
                 continue
             before, token = held >> 32, self.whole[begun]
@@ -144,12 +143,12 @@ class Table:
                 ended = token
             if self.open[begun]:
                 inside.append(before << 32 | begun)
-        state = (*inside, ended << 32)
+        state = array("q", [*inside, ended << 32]).tobytes()
         if (number := self.numbers.get(state)) is None:
-            number = self.numbers[state] = len(self.inside)
+            number = self.numbers[state] = len(self.inside) << 8
             self.inside.append(state)
             self.last.append(ended)
-        return number << 8
+        return number
 
     def encode(self, word: bytes) -> list[int]:
         """Reads word once, then follows the last tokens back from its end."""
@@ -227,15 +226,10 @@ def with_tokens(docs: DataFrame, path: str) -> DataFrame:
     spark = docs.sparkSession
     codec = spark.sparkContext.broadcast(Codec.read(spark, path))  # as large as the vocabulary
 
-    def coded(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encode, decode = codec.value.encode, codec.value.decode
-        for whole in batches:
-            for low in range(0, len(whole), BATCH_ROWS):
-                batch = whole.slice(low, BATCH_ROWS)
-                ids = [encode(text or "") for text in batch["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(decode, ids), pa.string())],
-                    names=["doc_id", "n_tokens", "ids", "decoded"],
-                )
-
-    return docs.select("doc_id", "text").mapInArrow(coded, "doc_id long, n_tokens long, ids binary, decoded string")
+    # Rows go to Python a few at a time: a larger batch of whole texts would be held several times over.
+    @F.udf("n_tokens long, ids binary, decoded string", useArrow=False)
+    def coded(text: str | None) -> tuple[int, bytes, str]:
+        ids = codec.value.encode(text or "")
+        return len(ids) // 4, ids, codec.value.decode(ids)
+
+    return docs.select("doc_id", coded.asNondeterministic()("text").alias("coded")).select("doc_id", "coded.*")

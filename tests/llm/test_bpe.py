@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import psutil
 import regex
 from tokenizers import Tokenizer
 
@@ -28,3 +29,24 @@ def test_texts_split_alike_with_and_without_characters_from_10000_on():
     for text in ["".join(low), " ".join(low), "\n ".join(low), "it's  we'll\x1c\x85 12a", ""]:
         assert split(text) == regex.findall(SPLIT, text)
         assert split(text + " \U00010400𝟘😀") == [*regex.findall(SPLIT, text + " \U00010400"), "𝟘", "😀"]
+
+
+def test_a_worker_holds_few_whole_texts_at_a_time(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    docs = spark.range(4000, numPartitions=1).selectExpr("id as doc_id", "repeat(' ', 100000) as text")
+
+    def workers():
+        return [p.pid for p in psutil.Process().children(recursive=True) if p.name().startswith("python")]
+
+    def megabytes(pid, what):
+        with open(f"/proc/{pid}/status") as status:
+            return next(int(line.split()[1]) >> 10 for line in status if line.startswith(what))
+
+    with_tokens(docs.limit(1), path).collect()
+    before = {}
+    for pid in workers():
+        with open(f"/proc/{pid}/clear_refs", "w") as peak:
+            peak.write("5")  # the highest use so far is forgotten
+        before[pid] = megabytes(pid, "VmRSS")
+    assert with_tokens(docs, path).selectExpr("sum(length(decoded))").first()[0] == 400_000_000
+    assert max(megabytes(pid, "VmHWM") - before.get(pid, 100) for pid in workers()) < 150
