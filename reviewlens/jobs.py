unanswered_urgent_reviews: shuffle hashes instead of texts and each analysis once

Symptom: the query shuffled about five times what it read.
Evidence: each urgent analysis was copied 32 times to spread common texts (59 MB), and full texts and answers went through three more shuffles although they are only compared.
Fix: texts become hashes and answers a mark before the first shuffle, only needed columns of current versions are kept, and Spark's skew handling splits a common text over tasks in place of the copies.
Effect: at 1 GB of input CPU 769 -> 545 s, shuffle 3.19 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.69 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 310 -> 151 MB; at 6 GB of input CPU 2812 -> 2214 s, shuffle 19.08 -> 9.40 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.17 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 619 -> 520 s, shuffle 3.19 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.69 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 310 -> 151 MB.

@@ -490,8 +490,9 @@ def response_rating_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unanswered_urgent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The support team's work list: urgent reviews whose current version has no answer."""
     t = _t(spark, tables_dir)
-    latest = feed.latest_versions(t.raw_reviews, ["review_timestamp"])
-    return responses.unanswered_urgent_reviews(latest, _triage(t, keep=["review_text"]))
+    raw = responses.with_short_texts(t.raw_reviews)
+    latest = feed.latest_versions(raw, columns=responses.WAITING_COLUMNS)
+    return responses.unanswered_urgent_reviews(latest, plan.triage(raw, t.model_replies, keep=["review_text"]))
 
 
 def reply_cost_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,10 +211,12 @@ LATEST_COLUMNS = ["app_id", "review_text", "rating", "thumbs_up", "last_update_t
                   "developer_response", "response_timestamp"]
 
 
-def latest_versions(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def latest_versions(raw: DataFrame, extra: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """One row per review_id: its last-read row's fields (even null ones),
-    how many versions were read, and the first feed position."""
-    cols = ["ingest_seq", *LATEST_COLUMNS, *(extra or [])]
+    how many versions were read, and the first feed position.
+
+    The fields are ``columns``, by default ``LATEST_COLUMNS``, and ``extra``."""
+    cols = ["ingest_seq", *(LATEST_COLUMNS if columns is None else columns), *(extra or [])]
     agg = raw.groupBy("review_id").agg(
         F.max_by(F.struct(*cols), F.col("ingest_seq")).alias("r"),
         F.count(F.lit(1)).alias("versions"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.scoring import coerce_rating, coerce_votes, priority_score
 from ..functions.text import is_missing, is_whole, iso_utc_timestamp, parse_number, text_key
 
-# Tasks over which the reviews with one and the same text are spread.
-TEXT_SALTS = 32
+# What unanswered_urgent_reviews reads of a current version.
+WAITING_COLUMNS = ["app_id", "review_text", "rating", "thumbs_up", "developer_response", "review_timestamp"]
 
 
 def _stars(c: str):
@@ -37,22 +37,29 @@ def response_rating_effect(raw: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change") < 0, 1)).alias("lowered"), F.avg("change").alias("mean_change"))
 
 
+def with_short_texts(raw: DataFrame) -> DataFrame:
+    """The feed with a hash for each text and a mark for each answer, null where missing.
+
+    For steps that only ask which texts are equal and which reviews have an
+    answer: they then shuffle no long texts."""
+    return raw.withColumns({
+        "review_text": F.when(~is_missing("review_text"), F.md5("review_text")),
+        "developer_response": F.when(~is_missing("developer_response"), F.lit("answered"))})
+
+
 def unanswered_urgent_reviews(latest: DataFrame, scored: DataFrame) -> DataFrame:
     """High-urgency reviews whose current version has text and no answer.
 
-    ``latest`` holds current versions with review_timestamp, ``scored`` the
+    ``latest`` holds current versions with ``WAITING_COLUMNS``, ``scored`` the
     analysed reviews with review_text.  Only the first copy of a text is
     analysed, so every review takes the analysis of its text; each is scored
-    with its own current rating and votes.  Texts meet by hash, and the reviews
-    of each are spread over ``TEXT_SALTS`` keys, so that a very common text is
-    not one task's work."""
+    with its own current rating and votes.  Texts meet by hash.  The reviews of a
+    very common text are split over tasks by Spark's handling of skewed joins."""
     waiting = latest.where(~is_missing("review_text") & is_missing("developer_response"))
     waiting = waiting.select(
         "review_id", "app_id", coerce_rating("rating").alias("rating"), coerce_votes("thumbs_up").alias("thumbs_up"),
-        iso_utc_timestamp("review_timestamp").alias("written_at"), *text_key(),
-        F.pmod(F.xxhash64("review_id"), F.lit(TEXT_SALTS)).cast("int").alias("salt"))
-    urgent = scored.where(F.col("urgency") == "high").select(
-        "category", "urgency", "summary", *text_key(), F.explode(F.sequence(F.lit(0), F.lit(TEXT_SALTS - 1))).alias("salt"))
-    return waiting.join(urgent, ["h1", "h2", "salt"]).select(
+        iso_utc_timestamp("review_timestamp").alias("written_at"), *text_key())
+    urgent = scored.where(F.col("urgency") == "high").select("category", "urgency", "summary", *text_key())
+    return waiting.join(urgent, ["h1", "h2"]).select(
         "review_id", "app_id", "category", "summary", "rating", "thumbs_up",
         priority_score("urgency", "rating", "thumbs_up").alias("priority_score"), "written_at")

@@ -58,6 +58,39 @@ def test_urgent_reviews_without_an_answer(spark):
         ("second copy", "A", "bug", "It crashes", 3.0, 0.0, 120.0, None)]
 
 
+def test_short_texts_give_the_same_work_list(spark):
+    pick, texts = random.Random(5), ["crash", "crash ", "Crash", " ", "N/A", "", None, *(f"a longer text, number {i}" for i in range(20))]
+    feed = _feed(spark, [{
+        "ingest_seq": i, "review_id": f"r{pick.randrange(300)}", "app_id": pick.choice(["A", "B"]), "review_text": pick.choice(texts), "rating": pick.choice(["1", "x", None]),
+        "thumbs_up": pick.choice(["7", None]), "developer_response": pick.choice([None, "nan", "", " ", "sorry"]), "review_timestamp": "2025-06-10T08:00:00Z"} for i in range(500)])
+    scored = spark.createDataFrame([(t, "bug", "high" if i % 3 else "low", f"summary {i}", None) for i, t in enumerate(texts)],
+                                   "review_text string, category string, urgency string, summary string, developer_response string")
+    want = responses.unanswered_urgent_reviews(latest_versions(feed, ["review_timestamp"]), scored)
+    short = responses.with_short_texts(feed)
+    got = responses.unanswered_urgent_reviews(latest_versions(short, columns=responses.WAITING_COLUMNS), responses.with_short_texts(scored))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.count() > 50
+
+
+def test_a_very_common_text_is_split_over_tasks_without_copies_of_the_analyses(spark):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in low}
+    feed = spark.range(20_000).selectExpr(
+        "id as ingest_seq", "concat('r', id) as review_id", "'A' as app_id", "if(id % 5 = 0, 'crash', concat('text ', id)) as review_text", "'1' as rating", "'0' as thumbs_up",
+        "cast(null as string) as developer_response", "'2025-06-10T08:00:00Z' as review_timestamp")
+    scored = feed.where("ingest_seq % 5 > 0 or ingest_seq = 0").selectExpr("review_text", "'bug' as category", "'high' as urgency", "'s' as summary")
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        got = responses.unanswered_urgent_reviews(latest_versions(feed, columns=responses.WAITING_COLUMNS), scored)
+        assert len(got.collect()) == 20_000
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan and "Generate" not in plan
+
+
 def test_ring_spread_equals_counting_hits(spark):
     pick, rows = random.Random(3), []
     texts = [f"a substantial text, number {i}" for i in range(120)] + ["too short"]
